@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import numpy as np
@@ -12,6 +13,8 @@ import pandas as pd
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float) or isinstance(v, np.floating):
         f = float(v)
         if math.isnan(f):
