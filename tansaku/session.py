@@ -20,6 +20,8 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Bus payloads may repeat a key; the last value wins, as in common JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
