@@ -126,3 +126,23 @@ def attribute_filter_matches(clean: DataFrame, valid_requests: DataFrame) -> Dat
 
 def clean_listings_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_listings(read_table(spark, root, "listings"))
+
+
+def attribute_filter_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    from tansaku.operators.requests import valid_requests
+    return attribute_filter_matches(clean_listings(read_table(spark, root, "listings")),
+                                    valid_requests(read_table(spark, root, "search_requests")))
+
+
+def _attribute_filter_matches_sql() -> str:
+    from tansaku.operators.requests import REQUEST_VALIDATION_SQL
+    return f"""
+SELECT DISTINCT q.request_id, c.property_id
+FROM (SELECT DISTINCT s.request_id, s.filters FROM search_requests s
+      JOIN ({REQUEST_VALIDATION_SQL}) r USING (request_id) WHERE r.valid) q,
+     ({CLEAN_LISTINGS_SQL}) c
+WHERE {attribute_match_sql('q', 'c')}
+"""
+
+
+ATTRIBUTE_FILTER_MATCHES_SQL = _attribute_filter_matches_sql()
