@@ -23,7 +23,12 @@ def output_base(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tansaku-output"
+    shared = (spark.conf.get("spark.checkpoint.dir", None)
+              or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
+    if not shared:
+        # The context's folder is a per-application child of the shared one.
+        shared = checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return shared.rstrip("/") + "/tansaku-output"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
