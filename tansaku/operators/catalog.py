@@ -75,6 +75,25 @@ def embedding_preview(vectors: DataFrame, n: int = 12, head: int = 3) -> DataFra
         F.slice("embedding", 1, head).alias("head"))
 
 
+def top_scan_jobs(jobs: DataFrame, as_of=None, n: int = 20, days: int = 7) -> DataFrame:
+    """Jobs created in the ``days`` before ``as_of``, largest bytes scanned
+    first, in units of 10^9 bytes.
+
+    ``jobs`` is a job-history table with job_id, user_email, creation_time,
+    total_bytes_processed and query, as warehouses expose it.
+    """
+    from datetime import timedelta
+
+    from tansaku.functions.timeutil import parse_as_of
+    from tansaku.sources.tables import time_bound
+    end = parse_as_of(as_of)
+    recent = jobs.where(time_bound("creation_time", end - timedelta(days=days), end))
+    order = [F.col("total_bytes_processed").desc_nulls_last(), F.col("job_id").asc()]
+    return _numbered(recent, order, n).select(
+        "position", "job_id", "user_email", "creation_time",
+        F.round(F.col("total_bytes_processed") / F.lit(1e9), 3).alias("gb_processed"), "query")
+
+
 def table_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return table_profile({name: read_table(spark, root, name, [marker]) for name, marker in PROFILE_MARKERS})
 

@@ -57,3 +57,20 @@ def test_summary_of_nothing(spark):
                                       "average_precision double, recall_at_20 double")
     row = metrics.ranking_metrics_summary(empty).collect()[0]
     assert (row["ndcg_at_10"], row["map"], row["recall_at_20"], row["n_requests"]) == (0.0, 0.0, 0.0, 0)
+
+
+def test_top_scan_jobs_window_and_order(spark):
+    from pyspark.sql import functions as F
+    from tansaku.operators.catalog import top_scan_jobs
+    # Made-up job history: one job outside the window, a NULL size, a tie.
+    rows = [("j1", "a@x", "2026-11-30 10:00:00", 5_000_000_000, "q1"),
+            ("j2", "b@x", "2026-11-20 10:00:00", 9_000_000_000, "q2"),
+            ("j3", "a@x", "2026-11-29 10:00:00", None, "q3"),
+            ("j4", "c@x", "2026-11-28 10:00:00", 5_000_000_000, "q4"),
+            ("j5", "c@x", "2026-11-27 10:00:00", 7_500_000_000, "q5")]
+    jobs = spark.createDataFrame(rows, "job_id string, user_email string, creation_time string, "
+                                       "total_bytes_processed bigint, query string").withColumn(
+        "creation_time", F.col("creation_time").cast("timestamp"))
+    out = top_scan_jobs(jobs, "2026-12-01T00:00:00Z", n=3).collect()
+    assert [(r["position"], r["job_id"], r["gb_processed"]) for r in out] == [
+        (1, "j5", 7.5), (2, "j1", 5.0), (3, "j4", 5.0)]
