@@ -166,9 +166,15 @@ def changed_passages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embedding_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    refreshed, _ = refresh_embeddings(read_table(spark, root, "listings"),
-                                      read_table(spark, root, "listing_vectors"))
-    return refreshed
+    """Refresh into a new folder (never over the store being read), with the
+    total, unchanged and encoded counts beside it; return the new store."""
+    from tansaku.sources.storage import run_dir
+    refreshed, counts = refresh_embeddings(read_table(spark, root, "listings"),
+                                           read_table(spark, root, "listing_vectors"))
+    out = run_dir(spark, "embedding_refresh")
+    refreshed.write.parquet(f"{out}/listing_vectors")
+    counts.write.parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/listing_vectors")
 
 
 def text_encoding_job(spark: SparkSession, root: str) -> DataFrame:

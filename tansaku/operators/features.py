@@ -145,10 +145,34 @@ def popularity_training_set_job(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "listing_snapshots"))
 
 
+def refresh_daily_features(clean: DataFrame, search_logs: DataFrame, feedback: DataFrame, snapshot_path: str,
+                           report_path: str, as_of=None) -> DataFrame:
+    """Compute the day, replace that day's partition of the snapshot table,
+    then run the quality and freshness assertions on the written table and
+    write their rows as the day's report.  Returns the written day."""
+    from tansaku.operators.monitoring import feature_freshness, quality_violations
+    from tansaku.sources.sinks import write_partitions
+    spark = clean.sparkSession
+    d = business_date(as_of)
+    write_partitions(features_daily(clean, search_logs, feedback, as_of), snapshot_path, "event_date",
+                     ["property_id"])
+    table = spark.read.parquet(snapshot_path).withColumn("event_date", F.col("event_date").cast("date"))
+    violations = quality_violations(table).select(F.lit("quality_violations").alias("check"),
+                                                  F.to_json(F.struct("*")).alias("row"))
+    stale = feature_freshness(table, as_of).select(F.lit("feature_freshness").alias("check"),
+                                                   F.to_json(F.struct("*")).alias("row"))
+    (violations.unionByName(stale).withColumn("event_date", date_lit(d))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
+     .parquet(report_path))
+    return table.where(F.col("event_date") == date_lit(d)).select(*SNAPSHOT_COLUMNS)
+
+
 def features_daily_job(spark: SparkSession, root: str) -> DataFrame:
-    return features_daily(clean_listings(read_table(spark, root, "listings")),
-                          read_table(spark, root, "search_logs"),
-                          read_table(spark, root, "feedback_events"))
+    from tansaku.sources.storage import table_store
+    store = table_store(spark, root, "features")
+    return refresh_daily_features(clean_listings(read_table(spark, root, "listings")),
+                                  read_table(spark, root, "search_logs"), read_table(spark, root, "feedback_events"),
+                                  f"{store}/listing_snapshots", f"{store}/feature_checks")
 
 
 # -- reference SQL at the default as_of (2026-12-01 00:00 UTC, business day 2026-12-01) ------

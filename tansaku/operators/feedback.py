@@ -51,7 +51,12 @@ def relevance_labels(feedback: DataFrame) -> DataFrame:
 
 
 def feedback_validation_job(spark: SparkSession, root: str) -> DataFrame:
-    return feedback_validation(read_table(spark, root, "feedback_events"))
+    """Flag every row, and land accepted and rejected rows in a new folder."""
+    from tansaku.sources.storage import run_dir
+    raw = read_table(spark, root, "feedback_events")
+    out = run_dir(spark, "feedback_validation")
+    write_validated_feedback(raw, f"{out}/feedback_events", f"{out}/feedback_quarantine")
+    return feedback_validation(raw)
 
 
 def relevance_labels_job(spark: SparkSession, root: str) -> DataFrame:

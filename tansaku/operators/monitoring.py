@@ -265,13 +265,35 @@ def similarity_sentinel_job(spark: SparkSession, root: str) -> DataFrame:
     return similarity_sentinel(read_table(spark, root, "ranking_log"))
 
 
+def run_monitoring_validation(snapshots: DataFrame, log: DataFrame, search_logs: DataFrame, access_log: DataFrame,
+                              store: str, as_of=None) -> DataFrame:
+    """The daily monitoring job: append validation rows to
+    ``store/validation_results``, append output-drift rows to
+    ``store/model_monitoring_alerts``, then evaluate the burn-rate alerts into
+    ``store/slo_burn_alerts``.  Returns the validation rows."""
+    from tansaku.operators.access_log import slo_burn_rate
+    rows = monitoring_validation(snapshots, log, search_logs, as_of).persist()
+    rows.write.mode("append").partitionBy("run_date").parquet(f"{store}/validation_results")
+    drift_alert_rows(output_drift(log, as_of)).write.mode("append").parquet(f"{store}/model_monitoring_alerts")
+    slo_burn_rate(access_log).where("alerting").write.mode("overwrite").parquet(f"{store}/slo_burn_alerts")
+    return rows
+
+
 def monitoring_validation_job(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring_validation(read_table(spark, root, "listing_snapshots"),
-                                 read_table(spark, root, "ranking_log"), read_table(spark, root, "search_logs"))
+    from tansaku.sources.storage import table_store
+    return run_monitoring_validation(
+        read_table(spark, root, "listing_snapshots"), read_table(spark, root, "ranking_log"),
+        read_table(spark, root, "search_logs"), read_table(spark, root, "access_log"),
+        table_store(spark, root, "monitoring"))
 
 
 def output_drift_job(spark: SparkSession, root: str) -> DataFrame:
-    return output_drift(read_table(spark, root, "ranking_log"))
+    """Drift rows, also appended with their JSON payload to the alert table."""
+    from tansaku.sources.storage import table_store
+    drift = output_drift(read_table(spark, root, "ranking_log")).persist()
+    drift_alert_rows(drift).write.mode("append").parquet(
+        f"{table_store(spark, root, 'monitoring')}/model_monitoring_alerts")
+    return drift
 
 
 def quality_violations_job(spark: SparkSession, root: str) -> DataFrame:
@@ -283,7 +305,16 @@ def feature_freshness_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_diff_daily_job(spark: SparkSession, root: str) -> DataFrame:
-    return rank_diff_daily(read_table(spark, root, "ranking_log"))
+    """The day's row, written to the daily table in place of any earlier row
+    of the same event_date."""
+    from tansaku.sources.sinks import write_partitions
+    from tansaku.sources.storage import table_store
+    row = rank_diff_daily(read_table(spark, root, "ranking_log"))
+    path = f"{table_store(spark, root, 'monitoring')}/rank_diff_daily"
+    write_partitions(row, path, "event_date")
+    d = business_date(None)
+    return (spark.read.parquet(path).withColumn("event_date", F.col("event_date").cast("date"))
+            .where(F.col("event_date") == date_lit(d)).select(*row.columns))
 
 
 def retrain_decision_job(spark: SparkSession, root: str) -> DataFrame:

@@ -34,3 +34,12 @@ def output_base(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return f"{output_base(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def table_store(spark: SparkSession, root: str, area: str) -> str:
+    """The stable folder where jobs over the tables in ``root`` keep the
+    tables of one area (snapshots, models, monitoring results), so that
+    reruns replace or append to the same tables."""
+    import hashlib
+    tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_base(spark)}/{area}/{tag}"
