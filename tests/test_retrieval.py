@@ -190,3 +190,17 @@ def test_fusion_and_fallback_brute_force(spark, root):
     res = hs.hybrid_search_job(spark, root)
     assert {(r["request_id"], r["property_id"], r["final_rank"]) for r in res.collect()} == {
         (a, b, d) for a, b, c, d in expect}
+
+
+def test_vector_lengths_without_listings_do_not_break_search(spark):
+    from tansaku.operators import semantic
+    # Made-up requests: one vector length no listing has, one that matches.
+    reqs = spark.createDataFrame(
+        [("q1", "a", [1.0, 0.0, 0.0], None, 10), ("q2", "b", [1.0, 0.0], None, 10)],
+        "request_id string, query string, query_vector array<double>, "
+        "filters struct<max_rent:bigint,layout:string,max_walk_min:bigint,pet_ok:boolean,max_age:bigint>, "
+        "top_k bigint")
+    vecs = spark.createDataFrame([("p1", [0.0, 1.0]), ("p2", [1.0, 1.0])], "property_id string, embedding array<double>")
+    got = {(r["request_id"], r["property_id"], r["semantic_rank"])
+           for r in semantic.semantic_search(reqs, vecs, None, k=5).collect()}
+    assert got == {("q2", "p2", 1), ("q2", "p1", 2)}
