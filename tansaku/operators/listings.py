@@ -90,6 +90,9 @@ def attribute_match_sql(f: str, l: str) -> str:
   AND ({f}.filters.max_age IS NULL OR COALESCE({l}.age_years <= {f}.filters.max_age, false))))"""
 
 
+RENT_BINS = 64
+
+
 def filters_trivial(filters: Column) -> Column:
     """True when no filter applies (NULL struct, NULL fields, empty layout)."""
     lay = filters.getField("layout")
@@ -117,9 +120,25 @@ def attribute_filter_matches(clean: DataFrame, valid_requests: DataFrame) -> Dat
     keyed = by_layout.join(attrs, by_layout["_layout"] == attrs["layout"], "inner").where(
         attribute_match(by_layout["filters"], attrs["rent"], attrs["layout"], attrs["walk_min"],
                         attrs["pet_ok"], attrs["age_years"]))
-    rest = others.join(attrs, attribute_match(others["filters"], attrs["rent"], attrs["layout"],
-                                              attrs["walk_min"], attrs["pet_ok"], attrs["age_years"]),
-                       "inner")
+    # The rest meet the listings on rent bins instead of a nested-loop join:
+    # bin edges are approximate rent quantiles (at most RENT_BINS bins), a
+    # listing sits in the bin counting the edges below its rent, and a request
+    # fans out to the bins up to that of its max_rent (all bins without one).
+    # The exact predicate then decides every candidate pair.
+    probs = [i / RENT_BINS for i in range(1, RENT_BINS)]
+    edges = attrs.agg(F.percentile_approx(F.col("rent").cast("double"), probs, 1000).alias("e")).first()["e"]
+    edges = sorted(set(float(e) for e in (edges or []) if e is not None))
+    edge_arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
+
+    def bin_of(x):
+        return F.size(F.filter(edge_arr, lambda e: e < x.cast("double")))
+
+    binned = attrs.withColumn("_bin", bin_of(F.col("rent")))
+    top = F.when(F.col("filters.max_rent").isNull(), F.lit(len(edges))).otherwise(bin_of(F.col("filters.max_rent")))
+    fanned = others.withColumn("_bin", F.explode(F.sequence(F.lit(0), top)))
+    rest = fanned.join(binned, "_bin").where(
+        attribute_match(F.col("filters"), binned["rent"], binned["layout"], binned["walk_min"], binned["pet_ok"],
+                        binned["age_years"]))
     cols = ["request_id", "property_id"]
     return keyed.select(*cols).unionByName(rest.select(*cols)).distinct()
 

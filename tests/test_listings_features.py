@@ -71,3 +71,23 @@ def test_request_validation_examples(spark):
     assert ("c", ("query_length", "top_k_range", "max_rent_negative", "max_age_negative"), 500) in out
     assert ("d", (), 5) in out
     assert ("e", ("duplicate_request_id",), 5) in out
+
+
+def test_filter_matches_equal_brute_force_on_odd_rows(spark):
+    from pyspark.sql import functions as F
+    from tansaku.operators import listings
+    from tansaku.operators.requests import valid_requests
+    from tansaku.sources.tables import read_table
+    from tests.conftest import data_root
+    odd = data_root("odd")
+    clean = listings.clean_listings(read_table(spark, odd, "listings"))
+    reqs = valid_requests(read_table(spark, odd, "search_requests"))
+    got = listings.attribute_filter_matches(clean, reqs)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    attrs = clean.select("property_id", "rent", "layout", "walk_min", "pet_ok", "age_years")
+    brute = (reqs.select("request_id", "filters").crossJoin(attrs)
+             .where(listings.attribute_match(F.col("filters"), F.col("rent"), F.col("layout"), F.col("walk_min"),
+                                             F.col("pet_ok"), F.col("age_years")))
+             .select("request_id", "property_id").distinct())
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, brute.collect()))
