@@ -3,7 +3,6 @@ import json
 import pytest
 
 from tansaku.operators import eval_cases
-from tansaku.sources.tables import read_table
 
 
 def _files(spark, bodies):
