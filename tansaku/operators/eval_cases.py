@@ -144,12 +144,16 @@ def accuracy_report(cases: DataFrame, search_log: DataFrame, k: int = ACCURACY_K
                         F.coalesce("relevant", F.lit(0)).cast("bigint").alias("relevant"),
                         F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
                         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("binary_ndcg", "hit_rate", "mrr")]))
+    return per_case, accuracy_summary(per_case)
+
+
+def accuracy_summary(per_case: DataFrame) -> DataFrame:
+    """One row: the case count, the three mean metrics and the gate."""
     summary = per_case.agg(
         F.count(F.lit(1)).alias("cases"), F.coalesce(F.avg("binary_ndcg"), F.lit(0.0)).alias("mean_binary_ndcg"),
         F.coalesce(F.avg("hit_rate"), F.lit(0.0)).alias("mean_hit_rate"),
         F.coalesce(F.avg("mrr"), F.lit(0.0)).alias("mean_mrr"))
-    summary = summary.withColumn("passed", F.col("mean_hit_rate") >= F.lit(MIN_HIT_RATE))
-    return per_case, summary
+    return summary.withColumn("passed", F.col("mean_hit_rate") >= F.lit(MIN_HIT_RATE))
 
 
 def run_accuracy_report(files: DataFrame, listings: DataFrame, vectors: DataFrame, snapshots: DataFrame,
@@ -169,12 +173,25 @@ def check_report(summary: DataFrame) -> None:
 
 
 def eval_case_load_job(spark: SparkSession, root: str) -> DataFrame:
-    cases, _ = load_eval_cases(read_table(spark, root, "eval_files"))
+    """Parse the judged-query files; rejected files go to a quarantine table."""
+    from tansaku.sources.storage import run_dir
+    cases, rejected = load_eval_cases(read_table(spark, root, "eval_files"))
+    rejected.write.parquet(f"{run_dir(spark, 'eval_case_load')}/quarantine")
     return cases.select(*CASE_COLUMNS)
 
 
 def accuracy_report_job(spark: SparkSession, root: str) -> DataFrame:
-    per_case, _ = run_accuracy_report(read_table(spark, root, "eval_files"), read_table(spark, root, "listings"),
-                                      read_table(spark, root, "listing_vectors"),
-                                      read_table(spark, root, "listing_snapshots"))
-    return per_case
+    """Write the per-case rows and the summary row, fail when the mean hit
+    rate is below the gate, and return the per-case rows."""
+    from tansaku.sources.storage import run_dir
+    per_case, summary = run_accuracy_report(read_table(spark, root, "eval_files"),
+                                            read_table(spark, root, "listings"),
+                                            read_table(spark, root, "listing_vectors"),
+                                            read_table(spark, root, "listing_snapshots"))
+    out = run_dir(spark, "accuracy_report")
+    per_case.write.parquet(f"{out}/cases")
+    written = spark.read.parquet(f"{out}/cases")
+    summary = accuracy_summary(written)
+    summary.write.parquet(f"{out}/summary")
+    check_report(spark.read.parquet(f"{out}/summary"))
+    return written

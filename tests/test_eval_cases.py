@@ -77,3 +77,13 @@ def test_accuracy_job_covers_every_case(spark, root):
     assert report.count() == cases.count()
     for r in report.collect():
         assert 0.0 <= r["binary_ndcg"] <= 1.0 and r["matched"] <= r["relevant"]
+
+
+def test_report_gate_fails_below_minimum(spark):
+    per_case = spark.createDataFrame([("f", 1, "a", 3, 1, 0, 0.0, 0.0, 0.0)],
+                                     "file_name string, case_index bigint, name string, returned bigint, "
+                                     "relevant bigint, matched bigint, binary_ndcg double, hit_rate double, mrr double")
+    summary = eval_cases.accuracy_summary(per_case)
+    assert summary.first()["passed"] is False
+    with pytest.raises(AssertionError):
+        eval_cases.check_report(summary)
