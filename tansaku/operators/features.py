@@ -172,7 +172,7 @@ def features_daily_job(spark: SparkSession, root: str) -> DataFrame:
     store = table_store(spark, root, "features")
     return refresh_daily_features(clean_listings(read_table(spark, root, "listings")),
                                   read_table(spark, root, "search_logs"), read_table(spark, root, "feedback_events"),
-                                  f"{store}/listing_snapshots", f"{store}/feature_checks")
+                                  f"{store}/listing_snapshots", f"{store}/feature_assertions")
 
 
 # -- reference SQL at the default as_of (2026-12-01 00:00 UTC, business day 2026-12-01) ------
