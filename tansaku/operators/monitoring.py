@@ -11,6 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tansaku.functions.timeutil import (business_date, date_lit, midnight_utc, parse_as_of,
                                         local_date, ts_lit)
@@ -24,6 +25,18 @@ VOLUME_MIN = 100.0
 SIMILARITY_RANGE = (0.3, 0.95)
 GATE_NDCG = 0.6
 VALIDATION_COLUMNS = ["run_date", "metric", "feature_name", "value", "threshold", "status"]
+# Fixed schemas of the appended result tables.
+VALIDATION_SCHEMA = T.StructType([
+    T.StructField("run_date", T.DateType()), T.StructField("metric", T.StringType()),
+    T.StructField("feature_name", T.StringType()), T.StructField("value", T.DoubleType()),
+    T.StructField("threshold", T.DoubleType()), T.StructField("status", T.StringType()),
+])
+ALERT_SCHEMA = T.StructType([
+    T.StructField("alert_time", T.TimestampType()), T.StructField("model_resource_name", T.StringType()),
+    T.StructField("drift_metric", T.StringType()), T.StructField("feature_name", T.StringType()),
+    T.StructField("score", T.DoubleType()), T.StructField("threshold", T.DoubleType()),
+    T.StructField("payload", T.StringType()),
+])
 
 
 def _unpivot_stats(one_row: DataFrame, features: list[str], stats: list[str]) -> DataFrame:
@@ -272,9 +285,10 @@ def run_monitoring_validation(snapshots: DataFrame, log: DataFrame, search_logs:
     ``store/model_monitoring_alerts``, then evaluate the burn-rate alerts into
     ``store/slo_burn_alerts``.  Returns the validation rows."""
     from tansaku.operators.access_log import slo_burn_rate
+    from tansaku.sources.sinks import append_conformed
     rows = monitoring_validation(snapshots, log, search_logs, as_of).persist()
-    rows.write.mode("append").partitionBy("run_date").parquet(f"{store}/validation_results")
-    drift_alert_rows(output_drift(log, as_of)).write.mode("append").parquet(f"{store}/model_monitoring_alerts")
+    append_conformed(rows, f"{store}/validation_results", VALIDATION_SCHEMA, "run_date")
+    append_conformed(drift_alert_rows(output_drift(log, as_of)), f"{store}/model_monitoring_alerts", ALERT_SCHEMA)
     slo_burn_rate(access_log).where("alerting").write.mode("overwrite").parquet(f"{store}/slo_burn_alerts")
     return rows
 
@@ -289,10 +303,11 @@ def monitoring_validation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def output_drift_job(spark: SparkSession, root: str) -> DataFrame:
     """Drift rows, also appended with their JSON payload to the alert table."""
+    from tansaku.sources.sinks import append_conformed
     from tansaku.sources.storage import table_store
     drift = output_drift(read_table(spark, root, "ranking_log")).persist()
-    drift_alert_rows(drift).write.mode("append").parquet(
-        f"{table_store(spark, root, 'monitoring')}/model_monitoring_alerts")
+    append_conformed(drift_alert_rows(drift), f"{table_store(spark, root, 'monitoring')}/model_monitoring_alerts",
+                     ALERT_SCHEMA)
     return drift
 
 
