@@ -71,10 +71,40 @@ def search_funnel_daily(search_logs: DataFrame, feedback: DataFrame, as_of=None)
     return out.withColumn("click_through", F.try_divide(F.col("clicks").cast("double"), F.col("impressions")))
 
 
+def exposure_concentration(search_logs: DataFrame, as_of=None) -> DataFrame:
+    """Per business day: impressions, listings shown, the most shown listing
+    (ties to the smaller id), its share of the day's impressions, and the
+    Herfindahl index (sum of squared shares; 1 means one listing took all).
+
+    Impressions are distinct (request, position, listing) triples.  Every
+    figure is a sum, count or minimum over per-listing counts, so a listing
+    that takes most of a day's impressions is only one pre-aggregated row.
+    """
+    logs = search_logs.where(F.col("ts") <= ts_lit(parse_as_of(as_of))).withColumn("day", local_date("ts"))
+    # A request logged on several days counts on its first day.
+    shown = (logs.select("request_id", "day", F.posexplode("result_property_ids").alias("pos", "property_id"))
+             .where(F.col("property_id").isNotNull())
+             .groupBy("request_id", "pos", "property_id").agg(F.min("day").alias("day")))
+    per_listing = shown.groupBy("day", "property_id").agg(F.count(F.lit(1)).alias("n"))
+    daily = per_listing.groupBy("day").agg(
+        F.sum("n").alias("impressions"), F.count(F.lit(1)).alias("listings_shown"),
+        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+        F.min(F.struct((-F.col("n")).alias("k"), F.col("property_id").alias("id"))).alias("_top"))
+    return daily.select(
+        "day", F.col("impressions").cast("bigint").alias("impressions"), "listings_shown",
+        F.col("_top.id").alias("top_listing"), (-F.col("_top.k")).cast("bigint").alias("top_listing_impressions"),
+        (-F.col("_top.k") / F.col("impressions")).alias("top_share"),
+        (F.col("_sq") / (F.col("impressions") * F.col("impressions"))).alias("herfindahl"))
+
+
 def zero_result_queries_job(spark: SparkSession, root: str) -> DataFrame:
     return zero_result_queries(read_table(spark, root, "search_logs"))
 
 
+def exposure_concentration_job(spark: SparkSession, root: str) -> DataFrame:
+    return exposure_concentration(read_table(spark, root, "search_logs"))
+
+
 def search_funnel_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return search_funnel_daily(read_table(spark, root, "search_logs"), read_table(spark, root, "feedback_events"))
 
@@ -118,3 +148,20 @@ SELECT se.day, se.searches, CAST(coalesce(imp.searches_with_results, 0) AS BIGIN
        ELSE CAST(coalesce(act.clicks, 0) AS DOUBLE) / imp.impressions END AS click_through
 FROM se LEFT JOIN imp USING (day) LEFT JOIN act USING (day)
 """
+
+# Reference SQL of exposure_concentration at the default as_of.
+EXPOSURE_CONCENTRATION_SQL = f"""
+WITH logs AS (SELECT *, CAST(timezone('Asia/Tokyo', ts) AS DATE) AS day FROM search_logs WHERE ts <= {AS_OF_SQL}),
+shown AS (SELECT request_id, pos, property_id, min(day) AS day FROM (
+  SELECT request_id, day, generate_subscripts(result_property_ids, 1) - 1 AS pos,
+         unnest(result_property_ids) AS property_id FROM logs)
+  WHERE property_id IS NOT NULL GROUP BY request_id, pos, property_id),
+pl AS (SELECT day, property_id, count(*) AS n FROM shown GROUP BY day, property_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, property_id) AS r,
+             sum(n) OVER (PARTITION BY day) AS total FROM pl)
+SELECT day, CAST(total AS BIGINT) AS impressions,
+  (SELECT count(*) FROM pl p WHERE p.day = ranked.day) AS listings_shown,
+  property_id AS top_listing, CAST(n AS BIGINT) AS top_listing_impressions, n / total AS top_share,
+  (SELECT sum(p.n * p.n) FROM pl p WHERE p.day = ranked.day) / (total * total) AS herfindahl
+FROM ranked WHERE r = 1
+"""

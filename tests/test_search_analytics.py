@@ -7,7 +7,8 @@ from tests.conftest import data_root, duck_for
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [(sa.zero_result_queries_job, sa.ZERO_RESULT_QUERIES_SQL),
-                                     (sa.search_funnel_daily_job, sa.SEARCH_FUNNEL_DAILY_SQL)])
+                                     (sa.search_funnel_daily_job, sa.SEARCH_FUNNEL_DAILY_SQL),
+                                     (sa.exposure_concentration_job, sa.EXPOSURE_CONCENTRATION_SQL)])
 def test_against_reference_sql(spark, folder, job, sql):
     root = data_root(folder)
     assert_same(job(spark, root), duck_for(root), sql)
@@ -35,3 +36,14 @@ def test_funnel_counts_on_made_up_logs(spark):
     assert rows["2026-12-01"]["inquiries"] == 1 and rows["2026-12-01"]["impressions"] == 1
     zero = sa.zero_result_queries(logs).collect()
     assert [(r["query"], r["searches"], r["zero_result_searches"]) for r in zero] == [("q", 2, 1)]
+
+
+def test_exposure_of_one_hot_listing(spark):
+    # Made-up logs where one listing is in every result list.
+    logs = spark.createDataFrame(
+        [(f"r{i}", "2026-11-30 01:00:00", ["hot", f"p{i}"]) for i in range(4)],
+        "request_id string, ts string, result_property_ids array<string>").selectExpr(
+        "request_id", "CAST(ts AS timestamp) AS ts", "result_property_ids")
+    r = sa.exposure_concentration(logs).first()
+    assert (r["impressions"], r["listings_shown"], r["top_listing"], r["top_listing_impressions"]) == (8, 5, "hot", 4)
+    assert r["top_share"] == 0.5 and r["herfindahl"] == pytest.approx(0.25 + 4 * (1 / 8) ** 2)
