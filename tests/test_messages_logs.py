@@ -92,3 +92,22 @@ def test_hourly_ctr_example(spark):
     df = spark.createDataFrame(rows, "subscription string, message_id string, publish_time timestamp, data binary")
     out = messages.hourly_ctr(messages.ranking_events(df)).collect()
     assert [(r["impressions"], r["clicks"], r["ctr"]) for r in out] == [(4, 2, 0.5)]
+
+
+def test_recent_alerts_dedupe_and_order(spark):
+    import datetime as dt
+    import json
+
+    # Made-up alert messages: a redelivery, a tie on alert_time, a bad body.
+    def msg(mid, when, feature):
+        body = json.dumps({"alert_time": when, "model_resource_name": "m", "drift_metric": "d",
+                           "feature_name": feature, "score": 0.5, "threshold": 0.3, "extra": 1})
+        return ("model-monitoring-alerts", mid, dt.datetime(2026, 11, 30), bytearray(body.encode()))
+
+    rows = [msg("a1", "2026-11-30T01:00:00Z", "rent"), msg("a1", "2026-11-30T01:00:00Z", "rent"),
+            msg("a2", "2026-11-30T02:00:00Z", "ctr"), msg("a3", "2026-11-30T02:00:00Z", "walk"),
+            ("model-monitoring-alerts", "a4", dt.datetime(2026, 11, 30), bytearray(b"{broken"))]
+    df = spark.createDataFrame(rows, "subscription string, message_id string, publish_time timestamp, data binary")
+    from tansaku.operators.messages import recent_drift_alerts
+    got = [(r["position"], r["message_id"]) for r in recent_drift_alerts(df, n=10).collect()]
+    assert sorted(got) == [(1, "a3"), (2, "a2"), (3, "a1")]

@@ -43,3 +43,10 @@ def test_daily_refresh_rerun_leaves_table_unchanged(spark, root, scratch_dir):
     assert _rows(spark.read.parquet(snap)) == table_once
     assert set(r["check"] for r in spark.read.parquet(report).collect()) <= {"quality_violations",
                                                                             "feature_freshness"}
+
+
+def test_popular_cache_day_is_replaced_on_rerun(spark, small_root):
+    from tansaku.plans.hybrid_search import popular_search_cache_job
+    first = _rows(popular_search_cache_job(spark, small_root))
+    second = _rows(popular_search_cache_job(spark, small_root))
+    assert first == second and first
