@@ -3,7 +3,7 @@
 Jobs that must leave tables behind (models, indexes, landed streams) write
 under one shared base folder: ``spark.tansaku.output.dir`` when the session
 sets it, else a ``tansaku-output`` folder beside the session's checkpoint
-folder.  Both are shared storage on a cluster, never a machine-local
+folder, else one in the session's warehouse folder.  Both are shared storage on a cluster, never a machine-local
 temporary folder.  Every run gets its own new sub-folder, so a job never
 overwrites a path another run is reading.
 """
@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from tansaku.session import checkpoint_dir
 
 OUTPUT_DIR_CONF = "spark.tansaku.output.dir"
 
@@ -25,9 +24,12 @@ def output_base(spark: SparkSession) -> str:
         return configured.rstrip("/")
     shared = (spark.conf.get("spark.checkpoint.dir", None)
               or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
-    if not shared:
+    if not shared and spark.sparkContext.getCheckpointDir():
         # The context's folder is a per-application child of the shared one.
-        shared = checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+        shared = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    if not shared:
+        # Without a checkpoint folder, tables go where the session keeps its tables.
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return shared.rstrip("/") + "/tansaku-output"
 
 
