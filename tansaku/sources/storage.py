@@ -45,3 +45,9 @@ def table_store(spark: SparkSession, root: str, area: str) -> str:
     import hashlib
     tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_base(spark)}/{area}/{tag}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
