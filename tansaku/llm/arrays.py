@@ -90,11 +90,20 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit rolling hashes of ``codes[start:end]``: equal runs hash alike wherever they stand."""
+def running_hash(codes: np.ndarray) -> np.ndarray:
+    """Rolling hash of every beginning of ``codes``, from which ``run_hashes`` takes those of runs."""
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * _power(_BASE, len(codes)), out=total[1:])
-    return mixed((total[ends] - total[starts]) * _power(_INVERSE, len(codes) + 1)[starts])
+    return total
+
+
+def run_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mixed((total[ends] - total[starts]) * _power(_INVERSE, len(total))[starts])
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit rolling hashes of ``codes[start:end]``: equal runs hash alike wherever they stand."""
+    return run_hashes(running_hash(codes), starts, ends)
 
 
 def byte_codes(data: np.ndarray, lower: bool = False) -> np.ndarray:
@@ -127,6 +136,12 @@ def covered(starts: np.ndarray, length: int | np.ndarray, size: int) -> np.ndarr
     return np.cumsum(step[:-1]) > 0
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``lengths`` of them, one run behind the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key: does it occur more than once, and does it occur earlier in the array."""
     order = np.argsort(keys, kind="stable")
