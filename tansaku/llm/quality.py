@@ -93,6 +93,19 @@ def repetition_quality(docs: DataFrame, shares: Mapping[int, float] = REPEATED_S
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(judge, SCHEMA)
 
 
+def well_written(docs: DataFrame, shares: Mapping[int, float] = REPEATED_SHARE) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` the rules keep, with all their columns."""
+    arrays.bound_batches(docs.sparkSession)
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [measure(data, bounds, shares)["kept"] for _, _, data, bounds in arrays.text_slices(batch.column(at))]
+            yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Repetition figures and verdict of every document."""
     return repetition_quality(spark.read.parquet(table_path(root, "documents")))

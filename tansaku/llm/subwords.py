@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tansaku.llm import arrays
+from tansaku.llm.tables import tokenizer_file
 from tansaku.sources.tables import table_path
 
 SAMPLES = 2
@@ -369,6 +370,6 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     return rows.mapInArrow(decode, rows.withColumn("text", F.lit("").cast("string")).schema)
 
 
-def document_pieces_job(spark: SparkSession, root: str, model_path: str) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    return encode_texts(spark.read.parquet(table_path(root, "documents")), model_path)
+def document_pieces_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Two sampled segmentations of every document, by default with the 32k model in TOKENIZER_DIR."""
+    return encode_texts(spark.read.parquet(table_path(root, "documents")), model_path or tokenizer_file("piece_bpe_32k.model"))

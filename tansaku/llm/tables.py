@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` below ``folder`` and read it again: later steps don't repeat its work,
     also when executors are lost."""

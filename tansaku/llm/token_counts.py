@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tansaku.llm import arrays
-from tansaku.llm.tables import sized, stored
+from tansaku.llm.tables import sized, stored, tokenizer_file
 from tansaku.sources.storage import path_exists, run_dir, table_store
 from tansaku.sources.tables import table_path
 
@@ -82,7 +82,7 @@ def token_counts(docs: DataFrame, vocabulary_path: str, cache_path: str, limit:
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-def document_tokens_job(spark: SparkSession, root: str, vocabulary_path: str) -> DataFrame:
-    """Tokens of every document; the cache stays with the tables in ``root``."""
-    return token_counts(spark.read.parquet(table_path(root, "documents")), vocabulary_path,
+def document_tokens_job(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Tokens of every document, by default with the 50k vocabulary in TOKENIZER_DIR; each ``root`` has its own cache."""
+    return token_counts(spark.read.parquet(table_path(root, "documents")), vocabulary_path or tokenizer_file("byte_bpe_50k.json"),
                         table_store(spark, root, "token_cache"))
