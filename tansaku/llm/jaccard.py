@@ -172,8 +172,12 @@ def tree_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list
     return links
 
 
-def _linked(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links among the ``members`` (part, block, node, label) of each block of a part."""
+def _linked(members: DataFrame, docs: DataFrame, folder: str, name: str, words: int, percent: int) -> DataFrame:
+    """Links among the ``members`` (part, block, node, text_key, label) of each block of a part."""
+    wanted = stored(members.groupBy("node").agg(F.min("text_key").alias("text_key")), folder, f"{name}_wanted")
+    texts = stored(docs.select(F.xxhash64("text").alias("text_key"), "text").join(sized(wanted), "text_key")
+                   .dropDuplicates(["node"]).select("node", "text"), folder, f"{name}_texts")
+
     def join(table: pa.Table) -> pa.Table:
         node, at = np.unique(table.column("node").to_numpy(), return_index=True)
         labels = table.column("label").to_numpy()[at]
@@ -185,7 +189,8 @@ def _linked(members: DataFrame, texts: DataFrame, words: int, percent: int) -> D
         links = np.array(tree_links(sets, labels, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": node[links[:, 0]], "b": node[links[:, 1]]})
 
-    return members.join(texts, "node").groupBy("part", "block").applyInArrow(join, "a long, b long")
+    return stored(members.select("part", "block", "node", "label").join(texts, "node").groupBy("part", "block").applyInArrow(
+        join, "a long, b long"), folder, name)
 
 
 def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -203,30 +208,31 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     arrays.bound_batches(spark)
     folder = run_dir(spark, "similar_texts")
     signed = stored(_signed(docs, words, percent), folder, "signed")
-    sets = signed.where("n_shingles > 0")
-    parts = sets.dropDuplicates(["node"]).select("node", "text_key", F.explode("parts").alias("part"))
-    meetings = stored(parts.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most"),
-                                                F.count("*").alias("n")).where("least < most").select("part", "least", "n"), folder, "meetings")
-    met = stored(parts.join(sized(meetings), "part"), folder, "met")
-    wanted = stored(met.groupBy("node").agg(F.min("text_key").alias("text_key")), folder, "wanted")
-    texts = stored(docs.select(F.xxhash64("text").alias("text_key"), "text").join(sized(wanted), "text_key")
-                   .dropDuplicates(["node"]).select("node", "text"), folder, "texts")
-
-    # Every block of a large meeting holds its first text, so blocks of near copies connect.
+    sets = signed.where("n_shingles > 0").select("node", "text_key", "parts")
+    each = ["part", "node", "label"]
+
+    # Few parts suffice for most near copies.  Every block of a large meeting holds its first text, so that its
+    # blocks connect.
+    few = stored(sets.select("node", "text_key", F.col("node").alias("label"), F.explode(F.filter(
+        "parts", lambda x: F.pmod(x, F.lit(_FIRST_PASS)) == 0)).alias("part")).groupBy(each).agg(
+        F.min("text_key").alias("text_key")), folder, "few")
+    meetings = stored(few.groupBy("part").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1"), folder, "meetings")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    near = met.where(F.pmod("part", F.lit(_FIRST_PASS)) == 0).select("part", "node", F.col("node").alias("label"), F.explode(
+    near = few.join(sized(meetings), "part").select(*each, "text_key", F.explode(
         F.when(F.col("node") == F.col("least"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block"))
-    links = stored(_linked(near, texts, words, percent), folder, "near")
+    links = _linked(near, docs, folder, "near", words, percent)
     roots = stored(connected_components(links), folder, "near_roots")
 
-    labelled = stored(met.join(sized(roots), "node", "left").select("part", "node", F.coalesce("root", "node").alias("label")), folder, "labelled")
-    mixed = stored(labelled.groupBy("part").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("n"))
-                   .where("x < y").select("part", "n"), folder, "mixed")
+    # All parts, as far as components still meet there.
+    labelled = sets.join(sized(roots), "node", "left").select(
+        "node", "text_key", F.coalesce("root", "node").alias("label"), F.explode("parts").alias("part"))
+    mixed = stored(labelled.groupBy("part").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("part"), folder, "mixed")
+    left = stored(labelled.join(sized(mixed), "part").groupBy(each).agg(F.min("text_key").alias("text_key")), folder, "left")
+    sizes = stored(left.groupBy("part").agg(F.count("*").alias("n")), folder, "sizes")
     pair = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.least(k, own) * blocks + F.greatest(k, own))
-    rest = labelled.join(sized(mixed), "part").select("part", "node", "label", F.explode(pair).alias("block"))
-    links = stored(links.union(_linked(rest, texts, words, percent)), folder, "links")
-    roots = stored(connected_components(links), folder, "roots")
+    rest = left.join(sized(sizes), "part").select(*each, "text_key", F.explode(pair).alias("block"))
+    roots = stored(connected_components(links.union(_linked(rest, docs, folder, "rest", words, percent))), folder, "roots")
 
     named = signed.drop("parts").join(sized(roots), "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
