@@ -33,8 +33,8 @@ from tansaku.sources.tables import table_path
 WORDS = 5
 PERCENT = 80
 BLOCK = 500
-# Parts beyond those that the differences can touch; keeps parts that are empty on both sides from counting as agreement.
-_SPARE = 4
+# Parts of fewer n-grams agree by chance and count only where a set has too many of them.
+_WEAK = 3
 _FIRST_PASS = 24  # one in so many parts
 
 
@@ -68,8 +68,8 @@ def _parts(grams: np.ndarray, row: np.ndarray, size: np.ndarray, percent: int) -
     """Signatures of the parts of every set, and their rows.
 
     Sets of one class differ in at most ``apart`` n-grams if they link, so of
-    ``apart + 1 + _SPARE`` parts more than ``_SPARE`` are equal.  A set with at
-    most that many empty parts needs only its others.
+    ``apart + 1 + spare`` parts more than ``spare`` are equal.  A set with at
+    most that many weak parts needs only its others.
     """
     lower = _classes(percent, int(size.max(initial=1)))
     own = np.searchsorted(lower, size, "right") - 1
@@ -80,7 +80,8 @@ def _parts(grams: np.ndarray, row: np.ndarray, size: np.ndarray, percent: int) -
         takes = (size > 0) & ((up == 0) | (100 * size >= percent * lower[into]))
         upper = lower[np.minimum(into + 1, len(lower) - 1)] if not up else np.maximum(lower[into] + 1, lower[into] * 125 // percent)
         apart = (100 - percent) * 2 * (upper - 1) // (100 + percent)
-        count = np.where(takes & (apart > 0), apart + 1 + _SPARE, 0)
+        spare = 2 + apart // 8
+        count = np.where(takes & (apart > 0), apart + 1 + spare, 0)
         first = np.append(0, np.cumsum(count))
         use = count[row] > 0
         h, r = arrays.mixed(grams[use]), row[use]
@@ -88,8 +89,8 @@ def _parts(grams: np.ndarray, row: np.ndarray, size: np.ndarray, percent: int) -
         total = np.zeros(first[-1], np.uint64)
         np.add.at(total, part, arrays.mixed(h))
         rows = arrays.row_of(first)
-        empty = total == 0
-        keep = ~empty | (arrays.per_row(empty, first)[rows] > _SPARE)
+        weak = np.bincount(part, minlength=len(rows)) < _WEAK
+        keep = ~weak | (arrays.per_row(weak, first) > spare)[rows]
         place = (np.arange(len(rows)) - first[rows] + (into[rows] << 32)).astype(np.uint64)
         found.append((arrays.mixed(total + arrays.mixed(place + np.uint64(1)))[keep], rows[keep]))
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
@@ -193,6 +194,19 @@ def _linked(members: DataFrame, docs: DataFrame, folder: str, name: str, words:
         join, "a long, b long"), folder, name)
 
 
+# To which blocks of its part a node goes: to its own, the least node to all; or to every pair of blocks with its own.
+_STAR = "if(node = least, sequence(0, blocks - 1), array(own))"
+_PAIRS = "transform(sequence(0, blocks - 1), k -> least(k, own) * blocks + greatest(k, own))"
+
+
+def _in_blocks(members: DataFrame, folder: str, name: str, blocks: str) -> DataFrame:
+    """Deal the ``members`` of each part to blocks of about BLOCK texts."""
+    parts = stored(members.groupBy("part").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1"), folder, name)
+    return members.join(sized(parts), "part").withColumn(
+        "blocks", F.ceil(F.col("n") / BLOCK).cast("int")).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
+        "block", F.explode(F.expr(blocks))).drop("least", "n", "blocks", "own")
+
+
 def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Component of similar texts for every row of ``docs`` (doc_id, text).
 
@@ -209,29 +223,27 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     folder = run_dir(spark, "similar_texts")
     signed = stored(_signed(docs, words, percent), folder, "signed")
     sets = signed.where("n_shingles > 0").select("node", "text_key", "parts")
-    each = ["part", "node", "label"]
-
-    # Few parts suffice for most near copies.  Every block of a large meeting holds its first text, so that its
-    # blocks connect.
-    few = stored(sets.select("node", "text_key", F.col("node").alias("label"), F.explode(F.filter(
-        "parts", lambda x: F.pmod(x, F.lit(_FIRST_PASS)) == 0)).alias("part")).groupBy(each).agg(
-        F.min("text_key").alias("text_key")), folder, "few")
-    meetings = stored(few.groupBy("part").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1"), folder, "meetings")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    near = few.join(sized(meetings), "part").select(*each, "text_key", F.explode(
-        F.when(F.col("node") == F.col("least"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block"))
-    links = _linked(near, docs, folder, "near", words, percent)
+
+    # Few parts suffice for most near copies; each text looks at one of them.  Every block of a large meeting
+    # holds its first text, so that its blocks connect.
+    few = stored(sets.select("node", "text_key", F.explode(F.filter("parts", lambda x: F.pmod(x, F.lit(_FIRST_PASS)) == 0)).alias("part"))
+                 .groupBy("part", "node").agg(F.min("text_key").alias("text_key")), folder, "few")
+    shared = stored(few.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"), folder, "shared")
+    one = stored(few.join(sized(shared), "part").groupBy("node").agg(F.min("part").alias("part"), F.min("text_key").alias("text_key")), folder, "one")
+    near = _in_blocks(one, folder, "meetings", _STAR)
+    links = _linked(near.withColumn("label", F.col("node")), docs, folder, "near", words, percent)
     roots = stored(connected_components(links), folder, "near_roots")
 
-    # All parts, as far as components still meet there.
+    # All parts, as far as components still meet there.  Texts that such parts connect are compared together.
     labelled = sets.join(sized(roots), "node", "left").select(
         "node", "text_key", F.coalesce("root", "node").alias("label"), F.explode("parts").alias("part"))
-    mixed = stored(labelled.groupBy("part").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("part"), folder, "mixed")
-    left = stored(labelled.join(sized(mixed), "part").groupBy(each).agg(F.min("text_key").alias("text_key")), folder, "left")
-    sizes = stored(left.groupBy("part").agg(F.count("*").alias("n")), folder, "sizes")
-    pair = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.least(k, own) * blocks + F.greatest(k, own))
-    rest = left.join(sized(sizes), "part").select(*each, "text_key", F.explode(pair).alias("block"))
+    mixed = stored(labelled.groupBy("part").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("node").alias("least"))
+                   .where("x < y").select("part", "least"), folder, "mixed")
+    left = stored(labelled.join(sized(mixed), "part").groupBy("node", "label", "least").agg(F.min("text_key").alias("text_key")), folder, "left")
+    met = stored(connected_components(left.select(F.col("node").alias("a"), F.col("least").alias("b"))), folder, "met")
+    together = stored(left.groupBy("node", "label").agg(F.min("text_key").alias("text_key")).join(
+        sized(met), "node").withColumnRenamed("root", "part"), folder, "together")
+    rest = _in_blocks(together, folder, "sizes", _PAIRS)
     roots = stored(connected_components(links.union(_linked(rest, docs, folder, "rest", words, percent))), folder, "roots")
 
     named = signed.drop("parts").join(sized(roots), "node", "left").withColumn(
