@@ -78,7 +78,8 @@ def probes(names: list[str | None], texts: pa.Array, window: int) -> Probes:
 
 
 def _slot(word: np.ndarray, after: np.ndarray | None = None) -> np.ndarray:
-    key = word if after is None else word ^ (after * np.uint64(0xD6E8FEB86659FD93))
+    word = np.asarray(word, np.uint64)
+    key = word if after is None else word ^ (np.asarray(after, np.uint64) * np.uint64(0xD6E8FEB86659FD93))
     return (key >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
 
