@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tansaku.functions.text import ustrip
 from tansaku.operators.embeddings import encode_texts
-from tansaku.operators.messages import as_text, field, kind
+from tansaku.operators.messages import as_text, field, kind, payload
 from tansaku.operators.metrics import binary_list_metrics
 from tansaku.sources.tables import FILTERS_TYPE, read_table
 
@@ -88,7 +88,7 @@ def _case_problem(c: Column, tag: str) -> Column:
 
 def load_eval_cases(files: DataFrame, tag: str = DEFAULT_TAG) -> tuple[DataFrame, DataFrame]:
     """(cases, rejected files with a reason)."""
-    body = F.try_parse_json(F.col("body"))
+    body = payload("body")
     cases_v = field(body, "cases")
     arr = F.try_variant_get(cases_v, "$", "array<variant>")
     problems = F.filter(F.transform(arr, lambda c: _case_problem(c, tag)), lambda p: p.isNotNull())

@@ -22,13 +22,16 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 # ISO-8601 event times: date, 'T' or space, time, optional 1-6 digit fraction,
 # optional 'Z' or +-HH:MM zone.
-ISO_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def payload(data: Column | str = "data") -> Column:
     """The message payload as a VARIANT, NULL when it is not one JSON value."""
     c = F.col(data) if isinstance(data, str) else data
-    return F.try_parse_json(c.cast("string"))
+    # The parser ignores what follows a value, so the text is read as the first of exactly two array elements.
+    pair = F.try_parse_json(F.concat(F.lit("["), c.cast("string"), F.lit(',"end"]')))
+    whole = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:

@@ -88,13 +88,13 @@ def exposure_concentration(search_logs: DataFrame, as_of=None) -> DataFrame:
     per_listing = shown.groupBy("day", "property_id").agg(F.count(F.lit(1)).alias("n"))
     daily = per_listing.groupBy("day").agg(
         F.sum("n").alias("impressions"), F.count(F.lit(1)).alias("listings_shown"),
-        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+        F.sum(F.col("n").cast("double") * F.col("n")).alias("_sq"),
         F.min(F.struct((-F.col("n")).alias("k"), F.col("property_id").alias("id"))).alias("_top"))
     return daily.select(
         "day", F.col("impressions").cast("bigint").alias("impressions"), "listings_shown",
         F.col("_top.id").alias("top_listing"), (-F.col("_top.k")).cast("bigint").alias("top_listing_impressions"),
         (-F.col("_top.k") / F.col("impressions")).alias("top_share"),
-        (F.col("_sq") / (F.col("impressions") * F.col("impressions"))).alias("herfindahl"))
+        (F.col("_sq") / (F.col("impressions").cast("double") * F.col("impressions"))).alias("herfindahl"))
 
 
 def zero_result_queries_job(spark: SparkSession, root: str) -> DataFrame:

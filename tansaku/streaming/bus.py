@@ -107,11 +107,19 @@ def start_hourly_ctr(stream: DataFrame, sink: str, checkpoint: str, lateness_sec
 
 # -- jobs -------------------------------------------------------------------------------------
 
+def bus_table_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The bus table under ``root`` as a stream, whether it is one file or a folder of files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/bus_messages.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return bus_stream(spark, path.toString())
+    return bus_stream(spark, root, "bus_messages.parquet")
+
+
 def message_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Land the whole bus table as one stream run; return the landed ranking rows."""
     from tansaku.sources.storage import run_dir
     out = run_dir(spark, "message_ingest")
-    start_message_ingest(bus_stream(spark, root, "bus_messages.parquet"), f"{out}/tables",
+    start_message_ingest(bus_table_stream(spark, root), f"{out}/tables",
                          f"{out}/checkpoint").awaitTermination()
     columns = ["message_id", "request_id", "ts", "property_id", "schema_version", "lexical_rank", "semantic_rank",
                "rrf_rank", "final_rank", "score", "me5_score", "features", "model_path"]
@@ -123,7 +131,7 @@ def hourly_ctr_stream_job(spark: SparkSession, root: str) -> DataFrame:
     the windows it appended."""
     from tansaku.sources.storage import run_dir
     out = run_dir(spark, "hourly_ctr")
-    start_hourly_ctr(bus_stream(spark, root, "bus_messages.parquet"), f"{out}/ranking_log_hourly_ctr",
+    start_hourly_ctr(bus_table_stream(spark, root), f"{out}/ranking_log_hourly_ctr",
                      f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/ranking_log_hourly_ctr").select(
         "window_start", "window_end", "property_id", "impressions", "clicks", "ctr")

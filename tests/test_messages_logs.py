@@ -111,3 +111,14 @@ def test_recent_alerts_dedupe_and_order(spark):
     from tansaku.operators.messages import recent_drift_alerts
     got = [(r["position"], r["message_id"]) for r in recent_drift_alerts(df, n=10).collect()]
     assert sorted(got) == [(1, "a3"), (2, "a2"), (3, "a1")]
+
+
+def test_payload_is_exactly_one_json_value(spark):
+    texts = ['{"a": 1}', ' [1, 2] ', "null", '{"a": 1} more', '{"a": 1}{"b": 2}', "1, 2", "1], [2", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "data string").select(messages.payload("data").isNotNull()).collect()
+    assert [r[0] for r in rows] == [True, True, True, False, False, False, False, False, False]
+
+
+def test_event_time_takes_no_line_break(spark):
+    rows = spark.createDataFrame([('"2026-11-01T00:00:00Z"',), (r'"2026-11-01T00:00:00Z\n"',)], "data string")
+    assert [r[0] is None for r in rows.select(messages.as_timestamp(messages.payload("data"))).collect()] == [False, True]

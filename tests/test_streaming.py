@@ -92,3 +92,10 @@ def test_ingest_lands_each_message_once_across_batches(spark, root, scratch_dir)
     assert fb.count() == fb.select("message_id").distinct().count() > 0
     q = bus.read_landed(spark, out, "quarantine")
     assert q.where(F.col("reason").isNull()).count() == 0
+
+
+def test_streams_read_a_table_of_several_files(spark, small_root, scratch_dir):
+    root = f"{scratch_dir}/several"
+    read_table(spark, small_root, "bus_messages").repartition(4).write.parquet(f"{root}/bus_messages.parquet")
+    for job in (bus.message_ingest_stream_job, bus.hourly_ctr_stream_job):
+        assert sorted(map(str, job(spark, root).collect())) == sorted(map(str, job(spark, small_root).collect()))
