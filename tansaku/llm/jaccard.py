@@ -33,8 +33,6 @@ from tansaku.sources.tables import table_path
 WORDS = 5
 PERCENT = 80
 BLOCK = 500
-# Parts of fewer n-grams agree by chance and count only where a set has too many of them.
-_WEAK = 3
 _FIRST_PASS = 24  # one in so many parts
 
 
@@ -68,8 +66,9 @@ def _parts(grams: np.ndarray, row: np.ndarray, size: np.ndarray, percent: int) -
     """Signatures of the parts of every set, and their rows.
 
     Sets of one class differ in at most ``apart`` n-grams if they link, so of
-    ``apart + 1 + spare`` parts more than ``spare`` are equal.  A set with at
-    most that many weak parts needs only its others.
+    ``apart + 1 + spare`` parts more than ``spare`` are equal.  Small parts agree by
+    chance, so every set leaves out its ``spare`` smallest.  The largest of the
+    equal parts stays in both sets, as all sets order parts alike.
     """
     lower = _classes(percent, int(size.max(initial=1)))
     own = np.searchsorted(lower, size, "right") - 1
@@ -88,11 +87,12 @@ def _parts(grams: np.ndarray, row: np.ndarray, size: np.ndarray, percent: int) -
         part = first[r] + ((h >> np.uint64(32)) * count[r].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         total = np.zeros(first[-1], np.uint64)
         np.add.at(total, part, arrays.mixed(h))
-        rows = arrays.row_of(first)
-        weak = np.bincount(part, minlength=len(rows)) < _WEAK
-        keep = ~weak | (arrays.per_row(weak, first) > spare)[rows]
+        rows, held = arrays.row_of(first), np.bincount(part, minlength=first[-1])
         place = (np.arange(len(rows)) - first[rows] + (into[rows] << 32)).astype(np.uint64)
-        found.append((arrays.mixed(total + arrays.mixed(place + np.uint64(1)))[keep], rows[keep]))
+        signature = arrays.mixed(total + arrays.mixed(place + np.uint64(1)))
+        order = np.lexsort((signature, held, rows))
+        order = order[np.arange(len(order)) - first[rows] >= spare[rows]]
+        found.append((signature[order], rows[order]))
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
@@ -234,16 +234,14 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     links = _linked(near.withColumn("label", F.col("node")), docs, folder, "near", words, percent)
     roots = stored(connected_components(links), folder, "near_roots")
 
-    # All parts, as far as components still meet there.  Texts that such parts connect are compared together.
+    # All parts, as far as components still meet there.  Parts with the same
+    # least text are compared together: texts that meet there meet in most of them.
     labelled = sets.join(sized(roots), "node", "left").select(
         "node", "text_key", F.coalesce("root", "node").alias("label"), F.explode("parts").alias("part"))
     mixed = stored(labelled.groupBy("part").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("node").alias("least"))
                    .where("x < y").select("part", "least"), folder, "mixed")
     left = stored(labelled.join(sized(mixed), "part").groupBy("node", "label", "least").agg(F.min("text_key").alias("text_key")), folder, "left")
-    met = stored(connected_components(left.select(F.col("node").alias("a"), F.col("least").alias("b"))), folder, "met")
-    together = stored(left.groupBy("node", "label").agg(F.min("text_key").alias("text_key")).join(
-        sized(met), "node").withColumnRenamed("root", "part"), folder, "together")
-    rest = _in_blocks(together, folder, "sizes", _PAIRS)
+    rest = _in_blocks(left.withColumnRenamed("least", "part"), folder, "sizes", _PAIRS)
     roots = stored(connected_components(links.union(_linked(rest, docs, folder, "rest", words, percent))), folder, "roots")
 
     named = signed.drop("parts").join(sized(roots), "node", "left").withColumn(
