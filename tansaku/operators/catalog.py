@@ -9,9 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tansaku.operators.features import latest_features
+from tansaku.operators.listings import clean_listings
+from tansaku.sources.sinks import conform
 from tansaku.sources.tables import RANKER_FEATURES, read_table
 
+CATALOG_SCHEMA = T.StructType([T.StructField(name, kind()) for name, kind in {
+    "property_id": T.StringType, "event_date": T.DateType, "title": T.StringType, "city": T.StringType,
+    "ward": T.StringType, "layout": T.StringType, "rent": T.LongType, "walk_min": T.LongType, "age_years": T.LongType,
+    "area_m2": T.DoubleType, "pet_ok": T.BooleanType, "ctr": T.DoubleType, "fav_rate": T.DoubleType,
+    "inquiry_rate": T.DoubleType, "request_id": T.StringType, "ts": T.TimestampType, "query": T.StringType,
+    "top_k": T.LongType, "result_count": T.LongType, "action": T.StringType}.items()])
+
 # Marker column per profiled table.
 PROFILE_MARKERS = [
     ("listings", "updated_at"), ("listing_vectors", "generated_at"), ("listing_snapshots", "event_date"),
@@ -75,6 +86,25 @@ def embedding_preview(vectors: DataFrame, n: int = 12, head: int = 3) -> DataFra
         F.slice("embedding", 1, head).alias("head"))
 
 
+def data_catalog_preview(clean: DataFrame, latest: DataFrame, search_logs: DataFrame, feedback: DataFrame,
+                         n: int = 12) -> DataFrame:
+    """The first listings and latest features by id and the newest searches and feedback, in one table.
+
+    A row fills the columns that its own table has; ties go by all columns.
+    """
+    searches = search_logs.withColumn(
+        "result_count", F.when(F.col("result_property_ids").isNotNull(), F.size("result_property_ids")))
+    parts = [("listings", clean, F.col("property_id").asc()), ("listing_snapshots", latest, F.col("property_id").asc()),
+             ("search_logs", searches, F.col("ts").desc()), ("feedback_events", feedback, F.col("ts").desc())]
+    out = None
+    for name, table, first in parts:
+        rows = conform(table, CATALOG_SCHEMA)
+        top = _numbered(rows, [first, *[F.col(c).asc_nulls_first() for c in rows.columns]], n).select(
+            F.lit(name).alias("table_name"), "position", *rows.columns)
+        out = top if out is None else out.unionByName(top)
+    return out
+
+
 def top_scan_jobs(jobs: DataFrame, as_of=None, n: int = 20, days: int = 7) -> DataFrame:
     """Jobs created in the ``days`` before ``as_of``, largest bytes scanned
     first, in units of 10^9 bytes.
@@ -114,7 +144,17 @@ def embedding_preview_job(spark: SparkSession, root: str) -> DataFrame:
     return embedding_preview(read_table(spark, root, "listing_vectors"))
 
 
-TABLE_PROFILE_SQL = " UNION ALL ".join(
+def data_catalog_preview_job(spark: SparkSession, root: str) -> DataFrame:
+    return data_catalog_preview(
+        clean_listings(read_table(spark, root, "listings")), latest_features(read_table(spark, root, "listing_snapshots")),
+        read_table(spark, root, "search_logs"), read_table(spark, root, "feedback_events"))
+
+
+def scan_cost_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return top_scan_jobs(read_table(spark, root, "scan_jobs"))
+
+
+TABLE_PROFILE_SQL =" UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, "
     f"max(CAST({marker} AS TIMESTAMPTZ)) AS latest_marker FROM {name}"
     for name, marker in PROFILE_MARKERS)

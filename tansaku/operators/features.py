@@ -7,7 +7,7 @@ per task, not one shuffled row per impression).
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tansaku.sources.tables import read_table, time_bound
 
 ACTIONS = ("click", "favorite", "inquiry")
 WINDOW_DAYS = 28
+BACKFILL_DAYS = 90
 SNAPSHOT_COLUMNS = ["event_date", "feature_timestamp", "property_id", "rent", "walk_min", "age_years",
                     "area_m2", "ctr", "fav_rate", "inquiry_rate", "popularity_score"]
 # popularity_score weights for ctr, fav_rate and inquiry_rate.
@@ -53,18 +54,12 @@ def listing_action_counts(feedback: DataFrame, as_of=None, days: int = WINDOW_DA
                  F.count_if(a == "inquiry").alias("inquiry_count")))
 
 
-def features_daily(clean: DataFrame, search_logs: DataFrame, feedback: DataFrame, as_of=None,
-                   days: int = WINDOW_DAYS) -> DataFrame:
-    """One feature row per cleaned listing row for the business day of ``as_of``.
+def _with_rates(joined: DataFrame) -> DataFrame:
+    """Rates and popularity from the counts joined to listings.
 
     A rate is NULL without impressions or without any feedback row, 0 when
     only other actions exist, and may exceed 1.
     """
-    d = business_date(as_of)
-    imp = listing_impressions(search_logs, as_of, days)
-    acts = listing_action_counts(feedback, as_of, days)
-    joined = (clean.select("property_id", "rent", "walk_min", "age_years", "area_m2")
-              .join(imp, "property_id", "left").join(acts, "property_id", "left"))
     has_imp = F.coalesce(F.col("impressions"), F.lit(0)) > 0
 
     def rate(count_col: str):
@@ -72,16 +67,67 @@ def features_daily(clean: DataFrame, search_logs: DataFrame, feedback: DataFrame
                       F.col(count_col).cast("double") / F.col("impressions"))
 
     w_ctr, w_fav, w_inq = POPULARITY_WEIGHTS
-    out = (joined.withColumn("ctr", rate("click_count"))
-           .withColumn("fav_rate", rate("favorite_count"))
-           .withColumn("inquiry_rate", rate("inquiry_count"))
-           .withColumn("popularity_score",
-                       F.lit(w_ctr) * F.coalesce("ctr", F.lit(0.0))
-                       + F.lit(w_fav) * F.coalesce("fav_rate", F.lit(0.0))
-                       + F.lit(w_inq) * F.coalesce("inquiry_rate", F.lit(0.0)))
-           .withColumn("event_date", date_lit(d))
-           .withColumn("feature_timestamp", ts_lit(midnight_utc(d))))
-    return out.select(*SNAPSHOT_COLUMNS)
+    return (joined.withColumn("ctr", rate("click_count"))
+            .withColumn("fav_rate", rate("favorite_count"))
+            .withColumn("inquiry_rate", rate("inquiry_count"))
+            .withColumn("popularity_score",
+                        F.lit(w_ctr) * F.coalesce("ctr", F.lit(0.0))
+                        + F.lit(w_fav) * F.coalesce("fav_rate", F.lit(0.0))
+                        + F.lit(w_inq) * F.coalesce("inquiry_rate", F.lit(0.0))))
+
+
+def features_daily(clean: DataFrame, search_logs: DataFrame, feedback: DataFrame, as_of=None,
+                   days: int = WINDOW_DAYS) -> DataFrame:
+    """One feature row per cleaned listing row for the business day of ``as_of``."""
+    d = business_date(as_of)
+    imp = listing_impressions(search_logs, as_of, days)
+    acts = listing_action_counts(feedback, as_of, days)
+    joined = (clean.select("property_id", "rent", "walk_min", "age_years", "area_m2")
+              .join(imp, "property_id", "left").join(acts, "property_id", "left"))
+    return (_with_rates(joined).withColumn("event_date", date_lit(d))
+            .withColumn("feature_timestamp", ts_lit(midnight_utc(d))).select(*SNAPSHOT_COLUMNS))
+
+
+def missing_days(snapshots: DataFrame, as_of=None, days: int = BACKFILL_DAYS) -> list[date]:
+    """Business days of the ``days`` before ``as_of`` that ``snapshots`` has no row for."""
+    today = business_date(as_of)
+    wanted = [today - timedelta(days=k) for k in range(days, 0, -1)]
+    built = {r[0] for r in snapshots.where(F.col("event_date").between(date_lit(wanted[0]), date_lit(wanted[-1])))
+             .select("event_date").distinct().collect()}  # at most ``days`` dates
+    return [d for d in wanted if d not in built]
+
+
+def features_backfill(clean: DataFrame, search_logs: DataFrame, feedback: DataFrame, event_dates: list[date],
+                      days: int = WINDOW_DAYS) -> DataFrame:
+    """The rows of ``features_daily`` at 00:00 UTC of every day in ``event_dates``, in one job.
+
+    Logs are counted once per listing and log day; only these counts are dealt
+    to the windows that hold them, not the log rows.
+    """
+    if not event_dates:
+        return features_daily(clean, search_logs, feedback, None, days).limit(0)
+    wanted = F.array(*[date_lit(d) for d in event_dates])
+    inside = time_bound("ts", midnight_utc(min(event_dates) - timedelta(days=days)), midnight_utc(max(event_dates)))
+    # A window ends with the first instant of its day, so a row at midnight also counts for that day.
+    day = F.to_date("ts")
+    first = F.when(F.col("ts") == F.date_trunc("day", "ts"), day).otherwise(F.date_add(day, 1))
+
+    def windows(counts: DataFrame, names: list[str]) -> DataFrame:
+        ends = F.filter(wanted, lambda d: d.between(F.col("first"), F.date_add("day", days)))
+        return (counts.withColumn("event_date", F.explode(ends)).groupBy("property_id", "event_date")
+                .agg(*[F.sum(c).alias(c) for c in names]))
+
+    shown = (search_logs.where(inside).select(first.alias("first"), day.alias("day"),
+                                              F.explode("result_property_ids").alias("property_id"))
+             .where("property_id is not null").groupBy("property_id", "first", "day")
+             .agg(F.count(F.lit(1)).alias("impressions")))
+    acted = (feedback.where(inside).groupBy("property_id", first.alias("first"), day.alias("day"))
+             .agg(*[F.count_if(F.col("action") == a).alias(f"{a}_count") for a in ACTIONS]))
+    rows = clean.select("property_id", "rent", "walk_min", "age_years", "area_m2", F.explode(wanted).alias("event_date"))
+    joined = (rows.join(windows(shown, ["impressions"]), ["property_id", "event_date"], "left")
+              .join(windows(acted, [f"{a}_count" for a in ACTIONS]), ["property_id", "event_date"], "left"))
+    return _with_rates(joined).withColumn("feature_timestamp", F.col("event_date").cast("timestamp")).select(
+        *SNAPSHOT_COLUMNS)
 
 
 def latest_features(snapshots: DataFrame) -> DataFrame:
@@ -175,6 +221,22 @@ def features_daily_job(spark: SparkSession, root: str) -> DataFrame:
                                   f"{store}/listing_snapshots", f"{store}/feature_assertions")
 
 
+def feature_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the days that the snapshot table under ``root`` lacks and write each as a partition.
+
+    The input folder is never written; the partitions go to a folder of this run, from where they can be
+    added to the table.
+    """
+    from tansaku.sources.sinks import write_partitions
+    from tansaku.sources.storage import run_dir
+    rows = features_backfill(clean_listings(read_table(spark, root, "listings")), read_table(spark, root, "search_logs"),
+                             read_table(spark, root, "feedback_events"),
+                             missing_days(read_table(spark, root, "listing_snapshots")))
+    path = f"{run_dir(spark, 'feature_backfill')}/listing_snapshots"
+    write_partitions(rows, path, "event_date", ["property_id"])
+    return spark.read.schema(rows.schema).parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
 # -- reference SQL at the default as_of (2026-12-01 00:00 UTC, business day 2026-12-01) ------
 
 WINDOW_SQL = "ts >= TIMESTAMPTZ '2026-11-03 00:00:00+00' AND ts <= TIMESTAMPTZ '2026-12-01 00:00:00+00'"

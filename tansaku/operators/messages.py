@@ -51,6 +51,21 @@ def as_text(v: Column) -> Column:
     return F.when(ok, F.try_variant_get(v, "$", "string"))
 
 
+def text_field(v: Column, name: str, data: Column | str = "data") -> Column:
+    """A top-level field as text.
+
+    Numbers keep the spelling of the message (``12.50``, ``1e5``).  Parsed
+    values no longer hold it, so it is looked up in the text: the last number
+    under this name that has the field's value.
+    """
+    value = field(v, name)
+    raw = (F.col(data) if isinstance(data, str) else data).cast("string")
+    spelled = F.regexp_extract_all(raw, F.lit(rf'"{name}"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'), F.lit(1))
+    number = as_double(value)
+    own = F.try_element_at(F.filter(spelled, lambda s: s.try_cast("double") == number), F.lit(-1))
+    return F.when(number.isNotNull(), F.coalesce(own, as_text(value))).otherwise(as_text(value))
+
+
 def as_bigint(v: Column) -> Column:
     """Integer literals only: 1.0 and "1" do not fit."""
     return F.when(kind(v).isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
@@ -93,7 +108,7 @@ def message_parse(messages: DataFrame) -> DataFrame:
     accepted = reason.isNull()
     return d.select(
         "message_id", "publish_time", accepted.alias("accepted"), reason.alias("reason"),
-        F.when(accepted, as_text(pid)).alias("property_id"),
+        F.when(accepted, text_field(v, "property_id")).alias("property_id"),
         F.when(accepted, as_bigint(field(v, "final_rank"))).alias("final_rank"),
         F.when(accepted, as_timestamp(ts)).alias("event_time"))
 
@@ -126,33 +141,33 @@ def _ranking_form(v: Column) -> list[Column]:
     feats_struct = F.when(kind(feats).startswith("OBJECT"), F.struct(
         *[as_double(field(feats, n)).alias(n) for n in RANKER_FEATURES])).cast(FEATURES_TYPE)
     return [
-        as_text(field(v, "request_id")).alias("request_id"),
+        text_field(v, "request_id").alias("request_id"),
         as_timestamp(field(v, "ts")).alias("ts"),
-        as_text(field(v, "property_id")).alias("property_id"),
+        text_field(v, "property_id").alias("property_id"),
         *[as_bigint(field(v, n)).alias(n) for n in
           ("schema_version", "lexical_rank", "semantic_rank", "rrf_rank", "final_rank")],
         as_double(field(v, "score")).alias("score"),
         as_double(field(v, "me5_score")).alias("me5_score"),
         feats_struct.alias("features"),
-        as_text(field(v, "model_path")).alias("model_path"),
+        text_field(v, "model_path").alias("model_path"),
     ]
 
 
 def _feedback_form(v: Column) -> list[Column]:
-    return [as_text(field(v, "request_id")).alias("request_id"),
-            as_text(field(v, "property_id")).alias("property_id"),
-            as_text(field(v, "action")).alias("action"),
+    return [text_field(v, "request_id").alias("request_id"),
+            text_field(v, "property_id").alias("property_id"),
+            text_field(v, "action").alias("action"),
             as_timestamp(field(v, "ts")).alias("ts")]
 
 
 def _alert_form(v: Column) -> list[Column]:
     return [as_timestamp(field(v, "alert_time")).alias("alert_time"),
-            as_text(field(v, "model_resource_name")).alias("model_resource_name"),
-            as_text(field(v, "drift_metric")).alias("drift_metric"),
-            as_text(field(v, "feature_name")).alias("feature_name"),
+            text_field(v, "model_resource_name").alias("model_resource_name"),
+            text_field(v, "drift_metric").alias("drift_metric"),
+            text_field(v, "feature_name").alias("feature_name"),
             as_double(field(v, "score")).alias("score"),
             as_double(field(v, "threshold")).alias("threshold"),
-            as_text(field(v, "payload")).alias("payload")]
+            text_field(v, "payload").alias("payload")]
 
 
 LANDING = {

@@ -97,7 +97,7 @@ HOUSING_SCHEMA = T.StructType(
 TABLE_NAMES = [
     "listings", "listing_vectors", "listing_snapshots", "search_requests", "search_logs",
     "ranking_log", "feedback_events", "bus_messages", "training_runs", "access_log",
-    "housing", "eval_files",
+    "housing", "eval_files", "scan_jobs",
 ]
 
 

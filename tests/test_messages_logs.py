@@ -119,6 +119,16 @@ def test_payload_is_exactly_one_json_value(spark):
     assert [r[0] for r in rows] == [True, True, True, False, False, False, False, False, False]
 
 
+def test_numbers_keep_their_text(spark):
+    # Made-up messages whose ids are numbers in different spellings.
+    ids = ["12.50", "1.0", "1e5", "7", "-0.10", "true", '"9.0"']
+    rows = [("ranking-log", str(k), datetime(2026, 11, 1), bytearray(
+        f'{{"x": {{"property_id": 3}}, "property_id" : {v}, "ts": "2026-11-01T00:00:00Z"}}'.encode())) for k, v in enumerate(ids)]
+    df = spark.createDataFrame(rows, "subscription string, message_id string, publish_time timestamp, data binary")
+    got = {r["message_id"]: r["property_id"] for r in messages.message_parse(df).collect()}
+    assert [got[str(k)] for k in range(len(ids))] == [v.strip('"') for v in ids]
+
+
 def test_event_time_takes_no_line_break(spark):
     rows = spark.createDataFrame([('"2026-11-01T00:00:00Z"',), (r'"2026-11-01T00:00:00Z\n"',)], "data string")
     assert [r[0] is None for r in rows.select(messages.as_timestamp(messages.payload("data"))).collect()] == [False, True]
