@@ -173,8 +173,18 @@ def tree_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list
     return links
 
 
+def merged(labels: np.ndarray, links: list[tuple[int, int]]) -> np.ndarray:
+    """``labels`` after every link has given the smaller label of its ends to all that hold the other."""
+    label = labels.copy()
+    for a, b in links:
+        ends = label[[a, b]]
+        label[np.isin(label, ends)] = ends.min()
+    return label
+
+
 def _linked(members: DataFrame, docs: DataFrame, folder: str, name: str, words: int, percent: int) -> DataFrame:
-    """Links among the ``members`` (part, block, node, text_key, label) of each block of a part."""
+    """Labels (a) that links join to a smaller one (b), among the ``members`` (part, block, node, text_key, label)
+    of each block of a part."""
     wanted = stored(members.groupBy("node").agg(F.min("text_key").alias("text_key")), folder, f"{name}_wanted")
     texts = stored(docs.select(F.xxhash64("text").alias("text_key"), "text").join(sized(wanted), "text_key")
                    .dropDuplicates(["node"]).select("node", "text"), folder, f"{name}_texts")
@@ -187,8 +197,9 @@ def _linked(members: DataFrame, docs: DataFrame, folder: str, name: str, words:
             grams, row = ngram_sets(data, bounds, words)
             order = np.lexsort((grams, row))
             sets += np.split(grams[order], np.cumsum(np.bincount(row, minlength=len(bounds) - 1))[:-1])
-        links = np.array(tree_links(sets, labels, percent), np.int64).reshape(-1, 2)
-        return pa.table({"a": node[links[:, 0]], "b": node[links[:, 1]]})
+        a, at = np.unique(labels, return_index=True)
+        b = merged(labels, tree_links(sets, labels, percent))[at]
+        return pa.table({"a": a[a != b], "b": b[a != b]})
 
     return stored(members.select("part", "block", "node", "label").join(texts, "node").groupBy("part", "block").applyInArrow(
         join, "a long, b long"), folder, name)
@@ -225,27 +236,28 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     sets = signed.where("n_shingles > 0").select("node", "text_key", "parts")
 
     # Few parts suffice for most near copies; each text looks at one of them.  Every block of a large meeting
-    # holds its first text, so that its blocks connect.
+    # holds its first text, so that its blocks connect.  As that is the smallest one, and all others are in one
+    # block only, every text gets one label at most.
     few = stored(sets.select("node", "text_key", F.explode(F.filter("parts", lambda x: F.pmod(x, F.lit(_FIRST_PASS)) == 0)).alias("part"))
                  .groupBy("part", "node").agg(F.min("text_key").alias("text_key")), folder, "few")
     shared = stored(few.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"), folder, "shared")
     one = stored(few.join(sized(shared), "part").groupBy("node").agg(F.min("part").alias("part"), F.min("text_key").alias("text_key")), folder, "one")
     near = _in_blocks(one, folder, "meetings", _STAR)
-    links = _linked(near.withColumn("label", F.col("node")), docs, folder, "near", words, percent)
-    roots = stored(connected_components(links), folder, "near_roots")
+    near = _linked(near.withColumn("label", F.col("node")), docs, folder, "near", words, percent).toDF("node", "label")
 
     # All parts, as far as components still meet there.  Parts with the same
     # least text are compared together: texts that meet there meet in most of them.
-    labelled = sets.join(sized(roots), "node", "left").select(
-        "node", "text_key", F.coalesce("root", "node").alias("label"), F.explode("parts").alias("part"))
+    labelled = sets.join(sized(near), "node", "left").select(
+        "node", "text_key", F.coalesce("label", "node").alias("label"), F.explode("parts").alias("part"))
     mixed = stored(labelled.groupBy("part").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("node").alias("least"))
                    .where("x < y").select("part", "least"), folder, "mixed")
     left = stored(labelled.join(sized(mixed), "part").groupBy("node", "label", "least").agg(F.min("text_key").alias("text_key")), folder, "left")
     rest = _in_blocks(left.withColumnRenamed("least", "part"), folder, "sizes", _PAIRS)
-    roots = stored(connected_components(links.union(_linked(rest, docs, folder, "rest", words, percent))), folder, "roots")
+    roots = stored(connected_components(_linked(rest, docs, folder, "rest", words, percent)), folder, "roots")
 
-    named = signed.drop("parts").join(sized(roots), "node", "left").withColumn(
-        "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
+    named = signed.drop("parts").join(sized(near), "node", "left").withColumn("label", F.coalesce("label", "node")).join(
+        sized(roots.withColumnRenamed("node", "label")), "label", "left").withColumn(
+        "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "label")))
     least = stored(named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
                    .where("n > 1").drop("n"), folder, "least")
     return named.join(sized(least), "root", "left").select(
