@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tansaku.llm import arrays
@@ -185,6 +185,7 @@ def merged(labels: np.ndarray, links: list[tuple[int, int]]) -> np.ndarray:
 def _linked(members: DataFrame, docs: DataFrame, folder: str, name: str, words: int, percent: int) -> DataFrame:
     """Labels (a) that links join to a smaller one (b), among the ``members`` (part, block, node, text_key, label)
     of each block of a part."""
+    members = stored(members, folder, f"{name}_members")
     wanted = stored(members.groupBy("node").agg(F.min("text_key").alias("text_key")), folder, f"{name}_wanted")
     texts = stored(docs.select(F.xxhash64("text").alias("text_key"), "text").join(sized(wanted), "text_key")
                    .dropDuplicates(["node"]).select("node", "text"), folder, f"{name}_texts")
@@ -201,7 +202,7 @@ def _linked(members: DataFrame, docs: DataFrame, folder: str, name: str, words:
         b = merged(labels, tree_links(sets, labels, percent))[at]
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    return stored(members.select("part", "block", "node", "label").join(texts, "node").groupBy("part", "block").applyInArrow(
+    return stored(texts.join(sized(members.select("part", "block", "node", "label")), "node").groupBy("part", "block").applyInArrow(
         join, "a long, b long"), folder, name)
 
 
@@ -267,12 +268,14 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
 def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each component of similar texts: the one of the smallest doc_id.
     Texts without words all stay."""
-    found = similar_texts(docs, words, percent)
+    def row(text_key: Column) -> Column:
+        # One hash names a row, so that the join and the removal of repeated rows share a shuffle.
+        return F.xxhash64(F.col("doc_id").cast("long"), text_key)
+
+    found, key = similar_texts(docs, words, percent), max(docs.columns, key=len) + "_key"
     kept = found.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("k")).select("k.*").union(
-        found.where("root is null").select("doc_id", "text_key")).distinct()
-    rows = docs.withColumn("_key", F.xxhash64("text"))
-    on = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["_key"] == kept["text_key"])
-    return rows.join(kept, on, "left_semi").dropDuplicates(["doc_id", "_key"]).drop("_key")
+        found.where("root is null").select("doc_id", "text_key")).select(row(F.col("text_key")).alias(key))
+    return docs.withColumn(key, row(F.xxhash64("text"))).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
