@@ -6,7 +6,8 @@ fixed table forms and quarantines the rest.  Each micro-batch is written by
 so a batch replayed after a failure replaces its own output instead of
 adding to it.  A message id lands at most once: copies inside a batch are
 dropped, and ids already landed by earlier batches are removed with an anti
-join on the landed table.  No unbounded state store is needed, because the
+join on the landed table.  Copies of a message share its publish time, so only
+landed rows of the batch's own time range are read.  No unbounded state store is needed, because the
 landed table itself is the record of what was seen.
 
 ``hourly_ctr``: impressions and rank-one clicks per listing in hourly
@@ -53,11 +54,11 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """A landed table without its batch column; None before the first batch."""
+    """A landed table without its batch and publish time; None before the first batch."""
     path = f"{root.rstrip('/')}/{table}"
     if not _table_exists(spark, path):
         return None
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    return spark.read.parquet(path).drop(BATCH_COLUMN, "publish_time")
 
 
 def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -65,14 +66,16 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
+        span = batch.select(F.unix_micros("publish_time").alias("t")).agg(F.min("t"), F.max("t")).first()
+        published = F.col("publish_time").isNull() | F.col("publish_time").between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in span])
         for subscription, table in LANDED_TABLES.items():
             landed, quarantined = land(batch, subscription)
             fresh = landed.dropDuplicates(["message_id"])
             path = f"{root.rstrip('/')}/{table}"
             if _table_exists(spark, path):
-                seen = spark.read.parquet(path).where(F.col(BATCH_COLUMN) != batch_id).select("message_id")
+                seen = spark.read.parquet(path).where((F.col(BATCH_COLUMN) != batch_id) & published).select("message_id")
                 fresh = fresh.join(seen, "message_id", "left_anti")
-            fresh.drop("publish_time").write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+            fresh.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
             (quarantined.withColumn("subscription", F.lit(subscription)).dropDuplicates(["message_id"])
              .write.mode("overwrite")
              .parquet(f"{root.rstrip('/')}/{QUARANTINE_TABLE}/table={table}/{BATCH_COLUMN}={batch_id}"))
