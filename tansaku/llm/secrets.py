@@ -54,6 +54,14 @@ def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> floa
     return (size(around[-64:] + candidate) - size(around[-64:])) / len(candidate)
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text on both sides of a candidate, with blanks for its other copies: these don't make it less secret."""
+    candidate, reach = text[start:end], AROUND + end - start
+    sides = text[max(0, start - reach):start], text[end:end + reach]
+    before, after = (x.replace(candidate, " " * len(candidate)) for x in sides)
+    return before[-AROUND:] + after[:AROUND]
+
+
 def secret_spans(text: str) -> list[Span]:
     """Secrets of a text as (start, end, kind number), by start and kind; base patterns may overlap each other."""
     found = [(m.start(), m.end(), 0) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_VALUE]
@@ -69,8 +77,7 @@ def secret_spans(text: str) -> list[Span]:
                     break
                 span = (start, end, 3)
                 if span not in found and not any(a < end and start < b for a, b, _ in base):
-                    around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
-                    if novelty(m[0], around) >= MIN_NOVELTY:
+                    if novelty(m[0], surroundings(text, start, end)) >= MIN_NOVELTY:
                         found.append(span)
             at = low.find(word, begin)
     return sorted(found, key=lambda x: (x[0], x[2]))
