@@ -30,7 +30,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 _ASSIGNED = [b"passw", b"secret", b"token", b"api"]
 
 # Words that announce a credential.
-SENSITIVE = ["password", "passwd", "secret", "token", "api_key", "apikey", "credential", "private_key", "auth_key", "bearer "]
+_SENSITIVE = ["password", "passwd", "secret", "token", "api_key", "apikey", "credential", "private_key", "private key", "auth_key", "bearer "]
+SENSITIVE = re.compile("|".join(_SENSITIVE))
 REACH = 48
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 AROUND = 1024
@@ -66,30 +67,32 @@ def secret_spans(text: str) -> list[Span]:
     """Secrets of a text as (start, end, kind number), by start and kind; base patterns may overlap each other."""
     found = [(m.start(), m.end(), 0) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_VALUE]
     found += [(m.start(), m.end(), k) for k, p in ((1, ACCESS_KEY), (2, HEX)) for m in p.finditer(text)]
-    base, low = list(found), text.translate(_LOWER)
-    for word in SENSITIVE:
-        at = low.find(word)
-        while at >= 0:
-            begin = at + len(word)
-            for m in CANDIDATE.finditer(text, begin, min(len(text), begin + REACH + 4096)):
-                start, end = m.span()
-                if start > begin + REACH:
-                    break
-                span = (start, end, 3)
-                if span not in found and not any(a < end and start < b for a, b, _ in base):
-                    if novelty(m[0], surroundings(text, start, end)) >= MIN_NOVELTY:
-                        found.append(span)
-            at = low.find(word, begin)
+    base, done = list(found), 0
+    for word in SENSITIVE.finditer(text.translate(_LOWER)):
+        reach, last = word.end() + REACH, None
+        at = max(word.end(), done)
+        while m := CANDIDATE.search(text, at, max(at, reach) + 4096):
+            start, end = m.span()
+            # What directly follows a secret, on the next line or behind a dot, may be more of it.
+            if start > reach and (last is None or _WORD.search(text, last, start)):
+                break
+            secret = any(a < end and start < b for a, b, _ in base)
+            if not secret and novelty(m[0], surroundings(text, start, end)) >= MIN_NOVELTY:
+                found.append((start, end, 3))
+                secret = True
+            at = done = end
+            last = end if secret else None
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
+_WORD = re.compile(r"\w")
 _LOWER = {k: k + 32 for k in range(ord("A"), ord("Z") + 1)}
 
 
 def _all_spans(column: pa.Array) -> list[list[Span]]:
     """Spans of every text; only those with a telling word, an access key or a long hexadecimal run are searched."""
     out: list[list[Span]] = []
-    words = [*_ASSIGNED, *(x.encode() for x in SENSITIVE)]
+    words = [*_ASSIGNED, *(x.encode() for x in _SENSITIVE)]
     for begin, end, data, bounds in arrays.text_slices(column):
         first, last = arrays.spans(_IS_HEX[data], bounds)
         runs = np.zeros(end - begin, bool)
