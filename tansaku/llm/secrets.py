@@ -3,14 +3,17 @@
 Patterns catch assignments of passwords and keys, cloud access keys and long
 hexadecimal strings.  Other strings count as secrets if they stand close behind a
 word like ``credential`` and are new to their surroundings: a zstandard
-compressor that knows common identifiers and the text around needs nearly a byte
-for each of their characters.
+compressor that knows common identifiers and the text around needs nearly as many
+bytes for them as for random strings of their length and alphabet.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +48,35 @@ environment config settings credentials example placeholder changeme username ve
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ
 """
 
+# Kinds of signs that random strings mix, and the two ways to write hexadecimal numbers.
+_CLASSES = [string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/=_-"]
+_HEXES = [string.digits, "0123456789abcdef", "0123456789ABCDEF"]
+
 Span = tuple[int, int, int]
 
 
-def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> float:
-    """Compressed bytes that ``candidate`` adds, per character, for a compressor that knows the rest."""
-    known = zstandard.ZstdCompressionDict((identifiers + around).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    size = lambda x: len(zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False).compress(x.encode()))
-    return (size(around[-64:] + candidate) - size(around[-64:])) / len(candidate)
+def alphabet(text: str) -> str:
+    """Signs that a random string like ``text`` is drawn from."""
+    signs = set(text)
+    return next((x for x in _HEXES if signs <= set(x)), "") or "".join(x for x in _CLASSES if signs & set(x))
+
+
+def added_bytes(candidate: str, known: str) -> int:
+    """Compressed bytes that ``candidate`` adds for a compressor that knows the text before."""
+    words = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    size = lambda x: len(zstandard.ZstdCompressor(level=19, dict_data=words, write_content_size=False).compress(x.encode()))
+    return size(known[-64:] + candidate) - size(known[-64:])
+
+
+@lru_cache(4096)
+def random_bytes(length: int, signs: str) -> int:
+    """Compressed bytes that a random string of this length and alphabet adds."""
+    return added_bytes("".join(random.Random(length).choices(signs, k=length)), IDENTIFIERS)
+
+
+def novelty(candidate: str, around: str) -> float:
+    """Compressed bytes that ``candidate`` adds for a compressor that knows the rest, as a share of what a random string adds."""
+    return added_bytes(candidate, IDENTIFIERS + around) / random_bytes(len(candidate), alphabet(candidate))
 
 
 def surroundings(text: str, start: int, end: int) -> str:
@@ -71,7 +95,7 @@ def secret_spans(text: str) -> list[Span]:
     for word in SENSITIVE.finditer(text.translate(_LOWER)):
         reach, last = word.end() + REACH, None
         at = max(word.end(), done)
-        while m := CANDIDATE.search(text, at, max(at, reach) + 4096):
+        while m := CANDIDATE.search(text, at):
             start, end = m.span()
             # What directly follows a secret, on the next line or behind a dot, may be more of it.
             if start > reach and (last is None or _WORD.search(text, last, start)):
