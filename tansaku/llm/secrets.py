@@ -2,7 +2,7 @@
 
 Patterns catch assignments of passwords and keys, cloud access keys and long
 hexadecimal strings.  Other strings count as secrets if they stand close behind a
-word like ``credential`` and are new to their surroundings: a zstandard
+word like ``credential``, look random and are new to their surroundings: a zstandard
 compressor that knows common identifiers and the text around needs nearly as many
 bytes for them as for random strings of their length and alphabet.
 """
@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import random
 import re
-import string
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tansaku.llm import arrays
+from tansaku.llm.randomness import USUAL, alphabet, random_bits
 from tansaku.sources.tables import table_path
 
 KINDS = ["assign", "access", "hex", "novel"]
@@ -36,7 +38,13 @@ _ASSIGNED = [b"passw", b"secret", b"token", b"api"]
 _SENSITIVE = ["password", "passwd", "secret", "token", "api_key", "apikey", "credential", "private_key", "private key", "auth_key", "bearer "]
 SENSITIVE = re.compile("|".join(_SENSITIVE))
 REACH = 48
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"""[^\s"'`]+""")
+# The rest of a name that is given a value, and signs around a value that no quotes enclose.
+_NAMED = re.compile(r"[A-Za-z_.-]{0,16}[:=]+")
+_OPENING, _CLOSING = "=:([{<>,;", ".,;:)]}>!?"
+# Bits by which a secret must look random rather than usual; the short last line of a key needs fewer.
+MIN_BITS, LAST_BITS, KEY_LINE = 10, 4, 40
+_KEY_TEXT = re.compile(r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{4}|[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{2}==)")
 AROUND = 1024
 MIN_NOVELTY = 0.85
 # Identifiers that stand beside credentials in code without being any.
@@ -48,19 +56,9 @@ environment config settings credentials example placeholder changeme username ve
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ
 """
 
-# Kinds of signs that random strings mix, and the two ways to write hexadecimal numbers.
-_CLASSES = [string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/=_-"]
-_HEXES = [string.digits, "0123456789abcdef", "0123456789ABCDEF"]
-
 Span = tuple[int, int, int]
 
 
-def alphabet(text: str) -> str:
-    """Signs that a random string like ``text`` is drawn from."""
-    signs = set(text)
-    return next((x for x in _HEXES if signs <= set(x)), "") or "".join(x for x in _CLASSES if signs & set(x))
-
-
 def added_bytes(candidate: str, known: str) -> int:
     """Compressed bytes that ``candidate`` adds for a compressor that knows the text before."""
     words = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -71,7 +69,7 @@ def added_bytes(candidate: str, known: str) -> int:
 @lru_cache(4096)
 def random_bytes(length: int, signs: str) -> int:
     """Compressed bytes that a random string of this length and alphabet adds."""
-    return added_bytes("".join(random.Random(length).choices(signs, k=length)), IDENTIFIERS)
+    return max(1, added_bytes("".join(random.Random(length).choices(signs, k=length)), IDENTIFIERS))
 
 
 def novelty(candidate: str, around: str) -> float:
@@ -87,29 +85,48 @@ def surroundings(text: str, start: int, end: int) -> str:
     return before[-AROUND:] + after[:AROUND]
 
 
+def _is_secret(text: str, start: int, end: int, least_bits: float) -> bool:
+    candidate = text[start:end]
+    if random_bits(candidate) < least_bits:
+        return False
+    around = surroundings(text, start, end)
+    # The text around shows how words of its language look, apart from other secrets in it.
+    words = " ".join(x for x in around.split() if random_bits(x) < MIN_BITS)
+    return random_bits(candidate, f"{USUAL} {words}") >= least_bits and novelty(candidate, around) >= MIN_NOVELTY
+
+
 def secret_spans(text: str) -> list[Span]:
     """Secrets of a text as (start, end, kind number), by start and kind; base patterns may overlap each other."""
     found = [(m.start(), m.end(), 0) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_VALUE]
     found += [(m.start(), m.end(), k) for k, p in ((1, ACCESS_KEY), (2, HEX)) for m in p.finditer(text)]
-    base, done = list(found), 0
-    for word in SENSITIVE.finditer(text.translate(_LOWER)):
-        reach, last = word.end() + REACH, None
-        at = max(word.end(), done)
-        while m := CANDIDATE.search(text, at):
-            start, end = m.span()
-            # What directly follows a secret, on the next line or behind a dot, may be more of it.
-            if start > reach and (last is None or _WORD.search(text, last, start)):
-                break
-            secret = any(a < end and start < b for a, b, _ in base)
-            if not secret and novelty(m[0], surroundings(text, start, end)) >= MIN_NOVELTY:
+    found.sort()
+    starts, ends = [a for a, _, _ in found], list(accumulate((b for _, b, _ in found), max))
+    words = list(SENSITIVE.finditer(text.translate(_LOWER)))
+    for word, stop in zip(words, [*(x.start() for x in words[1:]), len(text)]):
+        named = _NAMED.match(text, word.end(), stop)
+        at, size = named.end() if named else word.end(), 0
+        # What directly follows a secret may be more of it.
+        while (m := CANDIDATE.search(text, at, stop)) and (size or m.start() <= word.end() + REACH):
+            start, at = m.span()
+            end = at
+            if text[start - 1] not in _QUOTES:
+                start = end - len(m[0].lstrip(_OPENING))
+            if text[end:end + 1] not in _QUOTES:
+                end = start + len(text[start:end].rstrip(_CLOSING))
+            last_line = size >= KEY_LINE and text[m.start() - 1] == "\n" and _KEY_TEXT.fullmatch(m[0])
+            before = bisect_right(starts, start)
+            if start < end and before and ends[before - 1] >= end:
+                size = end - start
+            elif start < end and _is_secret(text, start, end, LAST_BITS if last_line else MIN_BITS):
                 found.append((start, end, 3))
-                secret = True
-            at = done = end
-            last = end if secret else None
+                size = end - start
+            elif _WORD.search(m[0]):  # signs alone, as between the strings of a list, end no secret
+                size = 0
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
 _WORD = re.compile(r"\w")
+_QUOTES = ('"', "'", "`")
 _LOWER = {k: k + 32 for k in range(ord("A"), ord("Z") + 1)}
 
 
