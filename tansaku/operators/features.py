@@ -222,19 +222,22 @@ def features_daily_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_backfill_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build the days that the snapshot table under ``root`` lacks and write each as a partition.
+    """Build the missing days, add each as a partition to the snapshot table of the daily refresh, and return them.
 
-    The input folder is never written; the partitions go to a folder of this run, from where they can be
-    added to the table.
+    A day is there if the table under ``root``, which is never written, or that of the daily refresh has it.  So
+    a rerun finds no missing day and returns no rows.
     """
     from tansaku.sources.sinks import write_partitions
-    from tansaku.sources.storage import run_dir
+    from tansaku.sources.storage import path_exists, table_store
+    path = f"{table_store(spark, root, 'features')}/listing_snapshots"
+    known = read_table(spark, root, "listing_snapshots").select("event_date")
+    if path_exists(spark, path):
+        known = known.union(spark.read.schema("event_date date").parquet(path))
+    days = missing_days(known)
     rows = features_backfill(clean_listings(read_table(spark, root, "listings")), read_table(spark, root, "search_logs"),
-                             read_table(spark, root, "feedback_events"),
-                             missing_days(read_table(spark, root, "listing_snapshots")))
-    path = f"{run_dir(spark, 'feature_backfill')}/listing_snapshots"
+                             read_table(spark, root, "feedback_events"), days)
     write_partitions(rows, path, "event_date", ["property_id"])
-    return spark.read.schema(rows.schema).parquet(path).select(*SNAPSHOT_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("event_date").isin(days)).select(*SNAPSHOT_COLUMNS)
 
 
 # -- reference SQL at the default as_of (2026-12-01 00:00 UTC, business day 2026-12-01) ------

@@ -4,6 +4,7 @@ import pytest
 
 from tansaku.operators import catalog, features, log_checks
 from tansaku.operators.listings import clean_listings
+from tansaku.sources.storage import table_store
 from tansaku.sources.tables import read_table
 from tests.compare import assert_same, rows_of_spark
 from tests.conftest import data_root, duck_for
@@ -35,6 +36,16 @@ def test_missing_days_and_rerun(spark, small_root):
     assert features.missing_days(snapshots.select("event_date").union(built.select("event_date"))) == []
 
 
+def test_backfill_completes_the_refreshed_table(spark, root):
+    today = rows_of_spark(features.features_daily_job(spark, root))[1]
+    gaps = features.missing_days(read_table(spark, root, "listing_snapshots"))
+    built = rows_of_spark(features.feature_backfill_job(spark, root))[1]
+    assert gaps and built
+    assert features.feature_backfill_job(spark, root).count() == 0
+    table = spark.read.parquet(f"{table_store(spark, root, 'features')}/listing_snapshots").select(*features.SNAPSHOT_COLUMNS)
+    assert sorted(rows_of_spark(table)[1], key=str) == sorted(today + built, key=str)
+
+
 def test_catalog_preview(spark, small_root):
     rows = catalog.data_catalog_preview_job(spark, small_root).collect()
     for name in ("listings", "listing_snapshots", "search_logs", "feedback_events"):
