@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 BATCH_ROWS = 2000
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 NOT_SPACE = np.ones(256, dtype=bool)

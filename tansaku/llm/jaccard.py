@@ -32,7 +32,9 @@ from tansaku.sources.tables import table_path
 
 WORDS = 5
 PERCENT = 80
+# Texts compared in one task, and the n-grams that they may hold together.
 BLOCK = 500
+BLOCK_GRAMS = 400_000
 _FIRST_PASS = 24  # one in so many parts
 
 
@@ -212,11 +214,11 @@ _PAIRS = "transform(sequence(0, blocks - 1), k -> least(k, own) * blocks + great
 
 
 def _in_blocks(members: DataFrame, folder: str, name: str, blocks: str) -> DataFrame:
-    """Deal the ``members`` of each part to blocks of about BLOCK texts."""
-    parts = stored(members.groupBy("part").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1"), folder, name)
-    return members.join(sized(parts), "part").withColumn(
-        "blocks", F.ceil(F.col("n") / BLOCK).cast("int")).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
-        "block", F.explode(F.expr(blocks))).drop("least", "n", "blocks", "own")
+    """Deal the ``members`` of each part to blocks of about BLOCK texts, or fewer if they are long."""
+    parts = stored(members.groupBy("part").agg(
+        F.min("node").alias("least"), F.count("*").alias("n"), F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_GRAMS)).cast("int").alias("blocks")).where("n > 1"), folder, name)
+    return members.join(sized(parts), "part").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
+        "block", F.explode(F.expr(blocks))).drop("least", "n", "blocks", "own", "n_shingles")
 
 
 def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -234,25 +236,27 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     arrays.bound_batches(spark)
     folder = run_dir(spark, "similar_texts")
     signed = stored(_signed(docs, words, percent), folder, "signed")
-    sets = signed.where("n_shingles > 0").select("node", "text_key", "parts")
+    sets = signed.where("n_shingles > 0").select("node", "text_key", "n_shingles", "parts")
+    # Texts of one node have equal sets; any of them will do.
+    one_text = F.min("text_key").alias("text_key"), F.min("n_shingles").alias("n_shingles")
 
     # Few parts suffice for most near copies; each text looks at one of them.  Every block of a large meeting
     # holds its first text, so that its blocks connect.  As that is the smallest one, and all others are in one
     # block only, every text gets one label at most.
-    few = stored(sets.select("node", "text_key", F.explode(F.filter("parts", lambda x: F.pmod(x, F.lit(_FIRST_PASS)) == 0)).alias("part"))
-                 .groupBy("part", "node").agg(F.min("text_key").alias("text_key")), folder, "few")
+    few = stored(sets.select("node", "text_key", "n_shingles", F.explode(F.filter("parts", lambda x: F.pmod(x, F.lit(_FIRST_PASS)) == 0)).alias("part"))
+                 .groupBy("part", "node").agg(*one_text), folder, "few")
     shared = stored(few.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"), folder, "shared")
-    one = stored(few.join(sized(shared), "part").groupBy("node").agg(F.min("part").alias("part"), F.min("text_key").alias("text_key")), folder, "one")
+    one = stored(few.join(sized(shared), "part").groupBy("node").agg(F.min("part").alias("part"), *one_text), folder, "one")
     near = _in_blocks(one, folder, "meetings", _STAR)
     near = _linked(near.withColumn("label", F.col("node")), docs, folder, "near", words, percent).toDF("node", "label")
 
     # All parts, as far as components still meet there.  Parts with the same
     # least text are compared together: texts that meet there meet in most of them.
     labelled = sets.join(sized(near), "node", "left").select(
-        "node", "text_key", F.coalesce("label", "node").alias("label"), F.explode("parts").alias("part"))
+        "node", "text_key", "n_shingles", F.coalesce("label", "node").alias("label"), F.explode("parts").alias("part"))
     mixed = stored(labelled.groupBy("part").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("node").alias("least"))
                    .where("x < y").select("part", "least"), folder, "mixed")
-    left = stored(labelled.join(sized(mixed), "part").groupBy("node", "label", "least").agg(F.min("text_key").alias("text_key")), folder, "left")
+    left = stored(labelled.join(sized(mixed), "part").groupBy("node", "label", "least").agg(*one_text), folder, "left")
     rest = _in_blocks(left.withColumnRenamed("least", "part"), folder, "sizes", _PAIRS)
     roots = stored(connected_components(_linked(rest, docs, folder, "rest", words, percent)), folder, "roots")
 
