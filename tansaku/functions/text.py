@@ -62,3 +62,12 @@ def tokenize_text(text: str | None) -> list[str]:
 def tokenize(texts: pd.Series) -> pd.Series:
     """Column of token arrays (see ``tokenize_text``)."""
     return texts.map(tokenize_text)
+
+
+_SPACE = regex.compile(r"\p{White_Space}+")
+
+
+@F.pandas_udf(T.StringType())
+def plain_query(queries: pd.Series) -> pd.Series:
+    """Queries in the form in which equal searches are equal: NFKC, lower case, single spaces."""
+    return queries.map(lambda q: _SPACE.sub(" ", unicodedata.normalize("NFKC", q).lower()).strip(" ") if q is not None else None)

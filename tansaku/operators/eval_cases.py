@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tansaku.functions.text import ustrip
 from tansaku.operators.embeddings import encode_texts
+from tansaku.operators.lexical import standing_keyword_index
 from tansaku.operators.messages import as_text, field, kind, payload
 from tansaku.operators.metrics import binary_list_metrics
 from tansaku.sources.tables import FILTERS_TYPE, read_table
@@ -187,7 +188,8 @@ def accuracy_report_job(spark: SparkSession, root: str) -> DataFrame:
     per_case, summary = run_accuracy_report(read_table(spark, root, "eval_files"),
                                             read_table(spark, root, "listings"),
                                             read_table(spark, root, "listing_vectors"),
-                                            read_table(spark, root, "listing_snapshots"))
+                                            read_table(spark, root, "listing_snapshots"),
+                                            keywords=standing_keyword_index(spark, root))
     out = run_dir(spark, "accuracy_report")
     per_case.write.parquet(f"{out}/cases")
     written = spark.read.parquet(f"{out}/cases")

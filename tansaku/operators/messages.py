@@ -28,10 +28,11 @@ ISO_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{
 def payload(data: Column | str = "data") -> Column:
     """The message payload as a VARIANT, NULL when it is not one JSON value."""
     c = F.col(data) if isinstance(data, str) else data
-    # The parser ignores what follows a value, so the text is read as the first of exactly two array elements.
-    pair = F.try_parse_json(F.concat(F.lit("["), c.cast("string"), F.lit(',"end"]')))
-    whole = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    # The parser ignores what follows a value.  Only the text of one value can stand both alone in an array
+    # and as the value of an object: anything behind it breaks one of the two.
+    listed = F.try_parse_json(F.concat(F.lit("["), c.cast("string"), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), c.cast("string"), F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(named, "$.value", "variant"))
 
 
 def field(v: Column, name: str) -> Column:

@@ -7,12 +7,20 @@ busy day or a popular query text never gathers its raw rows in one task.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tansaku.functions.text import plain_query
 from tansaku.functions.timeutil import local_date, parse_as_of, ts_lit
+from tansaku.operators.embeddings import encode_texts
 from tansaku.operators.feedback import ACCEPTED_ACTIONS
-from tansaku.sources.tables import read_table
+from tansaku.sources.storage import run_dir, table_store
+from tansaku.sources.tables import FILTERS_TYPE, read_table, time_bound
+
+POPULAR_DAYS = 28
+POPULAR_SEARCHES = 2
 
 # Output column of each accepted feedback action.
 ACTION_COLUMNS = {"click": "clicks", "favorite": "favorites", "inquiry": "inquiries"}
@@ -97,6 +105,43 @@ def exposure_concentration(search_logs: DataFrame, as_of=None) -> DataFrame:
         (F.col("_sq") / (F.col("impressions").cast("double") * F.col("impressions"))).alias("herfindahl"))
 
 
+def popular_searches(search_logs: DataFrame, as_of=None, days: int = POPULAR_DAYS, min_searches: int = POPULAR_SEARCHES) -> DataFrame:
+    """Searches that at least ``min_searches`` requests of the last ``days`` days asked, with their share of all searches.
+
+    Queries are compared without regard to case, character width and white
+    space; an empty layout is no filter.
+    """
+    end = parse_as_of(as_of)
+    filters = [F.col(f"filters.{c}").alias(c) if c != "layout" else F.when(F.col("filters.layout") != "", F.col("filters.layout")).alias(c)
+               for c in FILTERS_TYPE.names]
+    asked = search_logs.where(time_bound("ts", end - timedelta(days=days), end)).select("request_id", "query", *filters, "top_k")
+    # Texts are brought to their plain form once each, not once per row.
+    asked = asked.groupBy("request_id", "query", *FILTERS_TYPE.names).agg(F.max("top_k").alias("top_k")).withColumn("query", plain_query("query"))
+    search = ["query", *FILTERS_TYPE.names]
+    counted = asked.groupBy("request_id", *search).agg(F.max("top_k").alias("top_k")).groupBy(*search).agg(
+        F.max("top_k").alias("top_k"), F.count(F.lit(1)).alias("searches"))
+    total = counted.agg(F.sum("searches").alias("total"))
+    return counted.where(F.col("searches") >= min_searches).crossJoin(F.broadcast(total)).select(
+        *search, "top_k", "searches", (F.col("searches") / F.col("total")).alias("share"))
+
+
+def cache_requests(searches: DataFrame, encoder=None) -> DataFrame:
+    """The ``searches`` as a request table: an id from their contents, and a query vector."""
+    names = FILTERS_TYPE.names
+    key = F.sha2(F.to_json(F.struct("query", *names)), 256)
+    return encode_texts(searches, "query", "query", encoder, out="query_vector").select(
+        key.alias("request_id"), "query", "query_vector", F.struct(*names).alias("filters"), "top_k")
+
+
+def popular_searches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the popular searches as the request table of the nightly cache, and return them."""
+    path = run_dir(spark, "popular_searches")
+    popular_searches(read_table(spark, root, "search_logs")).write.parquet(f"{path}/searches")
+    searches = spark.read.parquet(f"{path}/searches")
+    cache_requests(searches).write.mode("overwrite").parquet(f"{table_store(spark, root, 'search')}/popular_requests")
+    return searches
+
+
 def zero_result_queries_job(spark: SparkSession, root: str) -> DataFrame:
     return zero_result_queries(read_table(spark, root, "search_logs"))
 

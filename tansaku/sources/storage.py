@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 OUTPUT_DIR_CONF = "spark.tansaku.output.dir"
@@ -47,6 +48,12 @@ def table_store(spark: SparkSession, root: str, area: str) -> str:
     return f"{output_base(spark)}/{area}/{tag}"
 
 
+def table_state(table: DataFrame) -> str:
+    """A name for the present contents of a table read from files: it changes with their paths, sizes and times."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return f"{files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0:x}".replace("-", "m")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system it names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -114,9 +114,9 @@ def test_recent_alerts_dedupe_and_order(spark):
 
 
 def test_payload_is_exactly_one_json_value(spark):
-    texts = ['{"a": 1}', ' [1, 2] ', "null", '{"a": 1} more', '{"a": 1}{"b": 2}', "1, 2", "1], [2", "", None]
+    texts = ['{"a": 1}', ' [1, 2] ', "null", '{"a": 1} more', '{"a": 1}{"b": 2}', "1, 2", "1], [2", '{"a": 1},1]', "1,2]", "1} x", '1,"b":2', "1,", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "data string").select(messages.payload("data").isNotNull()).collect()
-    assert [r[0] for r in rows] == [True, True, True, False, False, False, False, False, False]
+    assert [r[0] for r in rows] == [True] * 3 + [False] * 11
 
 
 def test_numbers_keep_their_text(spark):
