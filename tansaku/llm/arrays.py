@@ -9,6 +9,7 @@ word characters or all not.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,13 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine: a Python worker stays for later stages, and would keep the most it ever took."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Keep Arrow batches of long texts within a task's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))

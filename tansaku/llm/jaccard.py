@@ -11,7 +11,8 @@ given percentage.  The join runs in three steps:
   as soon as the n-grams left can't reach the similarity.
 * A first pass over a few parts links the bulk of near copies.  The second looks
   only at meetings that still hold texts of different components, and there at
-  all of them, in blocks.  So no link that connects two components is lost, and
+  all of them, in blocks, after short sketches have told texts that can't link
+  with any other there.  So no link that connects two components is lost, and
   large groups of copies aren't compared pair by pair.
 """
 
@@ -36,6 +37,7 @@ PERCENT = 80
 BLOCK = 500
 BLOCK_GRAMS = 400_000
 _FIRST_PASS = 24  # one in so many parts
+SKETCH_BITS = 2048
 
 
 def ngram_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +100,26 @@ def _parts(grams: np.ndarray, row: np.ndarray, size: np.ndarray, percent: int) -
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
+def sketches(grams: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each row, which of SKETCH_BITS groups of n-grams it has an odd number of.
+
+    Every bit in which two sketches differ stands for an n-gram at least that only one of the sets has.
+    """
+    group = (arrays.mixed(grams + np.uint64(2)) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(row * SKETCH_BITS + group, minlength=rows * SKETCH_BITS) & 1).astype(bool)).reshape(rows, -1)
+
+
+def may_link(sketch: np.ndarray, size: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may link with any set of another label."""
+    words, found = sketch.view(np.uint64), np.zeros(len(size), bool)
+    for low in range(0, len(size), 64):
+        part = slice(low, low + 64)
+        apart = np.bitwise_count(words[part, None] ^ words[None]).sum(axis=2, dtype=np.int64)
+        near = (100 + percent) * apart <= (100 - percent) * (size[part, None] + size)
+        found[part] = (near & (labels[part, None] != labels)).any(axis=1)
+    return found
+
+
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,13 +131,17 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 parts, rows = _parts(grams, row, size, percent)
                 parts = parts[np.argsort(rows, kind="stable")]
                 offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=end - begin))).astype(np.int32)
+                bits = sketches(grams, row, end - begin)
+                ends = np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[begin:end], batch.column(1)[begin:end], pa.array(node.view(np.int64)), pa.array(size),
+                     pa.Array.from_buffers(pa.binary(), end - begin, [None, pa.py_buffer(ends), pa.py_buffer(bits)]),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(parts.view(np.int64)))],
-                    ["doc_id", "text_key", "node", "n_shingles", "parts"])
+                    ["doc_id", "text_key", "node", "n_shingles", "sketch", "parts"])
+        arrays.release_memory()
 
     return docs.select(docs["doc_id"].cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        sign, "doc_id long, text_key long, node long, n_shingles long, parts array<long>")
+        sign, "doc_id long, text_key long, node long, n_shingles long, sketch binary, parts array<long>")
 
 
 def tree_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -221,6 +247,19 @@ def _in_blocks(members: DataFrame, folder: str, name: str, blocks: str) -> DataF
         "block", F.explode(F.expr(blocks))).drop("least", "n", "blocks", "own", "n_shingles")
 
 
+def _plausible(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` (part, block, node, text_key, label) whose sketches allow a link to another label in their block."""
+    def pick(table: pa.Table) -> pa.Table:
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(table), -1)
+        found = may_link(sketch, table.column("n_shingles").to_numpy(), table.column("label").to_numpy(), percent)
+        return table.drop_columns(["sketch", "n_shingles"]).filter(pa.array(found))
+
+    columns = ["part", "block", "node", "text_key", "label"]
+    wanted = signed.select("node", "n_shingles", "sketch").join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    members = members.select(*columns)
+    return members.join(wanted, "node").select(*columns, "n_shingles", "sketch").groupBy("part", "block").applyInArrow(pick, members.schema)
+
+
 def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Component of similar texts for every row of ``docs`` (doc_id, text).
 
@@ -257,7 +296,8 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     mixed = stored(labelled.groupBy("part").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("node").alias("least"))
                    .where("x < y").select("part", "least"), folder, "mixed")
     left = stored(labelled.join(sized(mixed), "part").groupBy("node", "label", "least").agg(*one_text), folder, "left")
-    rest = _in_blocks(left.withColumnRenamed("least", "part"), folder, "sizes", _PAIRS)
+    rest = stored(_in_blocks(left.withColumnRenamed("least", "part"), folder, "sizes", _PAIRS), folder, "meeting")
+    rest = _plausible(rest, signed, percent)
     roots = stored(connected_components(_linked(rest, docs, folder, "rest", words, percent)), folder, "roots")
 
     named = signed.drop("parts").join(sized(near), "node", "left").withColumn("label", F.coalesce("label", "node")).join(

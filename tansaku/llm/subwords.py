@@ -30,7 +30,7 @@ SAMPLES = 2
 SPACE = 0x2581  # stands for a space inside pieces
 # Log-probability of each byte of a character that the vocabulary lacks.
 BYTE_WEIGHT = -12.0
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 AHEAD = 48  # places of a path whose alternatives are told apart from the start
 _TABLE_BITS = 20
 _SHIFT = np.uint64(64 - _TABLE_BITS)
@@ -59,7 +59,10 @@ class Vocabulary:
         codes, end = _code_points("".join(pieces)), np.cumsum(size)
         found = arrays.span_hashes(_spread(codes), end - size, end)
         order = np.argsort(found)
-        self.hashes, self.ids, self.weights = found[order], np.array(kept)[order], weight[order]
+        self.ids, self.weights = np.array(kept)[order], weight[order]
+        # The last entry lies behind all others; ``slot`` tells where the hashes with the same first bits begin.
+        self.hashes = np.append(found[order], np.uint64(2**64 - 1))
+        self.slot = np.searchsorted(found[order], np.arange(1 << _TABLE_BITS, dtype=np.uint64) << _SHIFT).astype(np.int32)
         self.longest = int(size.max())
         self.may = np.zeros(1 << _TABLE_BITS, bool)
         self.may[found >> _SHIFT] = True
@@ -121,7 +124,11 @@ def lattice(codes: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> La
         h = arrays.run_hashes(total, at, at + size)
         may = vocabulary.may[h >> _SHIFT]
         at, h = at[may], h[may]
-        entry = np.minimum(np.searchsorted(vocabulary.hashes, h), len(vocabulary.hashes) - 1)
+        entry = vocabulary.slot[h >> _SHIFT].astype(np.int64)
+        behind = np.flatnonzero(vocabulary.hashes[entry] < h)
+        while len(behind):
+            entry[behind] += 1
+            behind = behind[vocabulary.hashes[entry[behind]] < h[behind]]
         same = vocabulary.hashes[entry] == h
         at, entry = at[same], entry[same]
         if size == 1:
@@ -349,6 +356,7 @@ def encode_texts(docs: DataFrame, model_path: str, samples: int = SAMPLES, seed:
                      pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate([x[0] for x in flat]).astype(np.int32))),
                      pa.array([x[1] for x in flat]), pa.array([x[2] for x in flat]), pa.array(same)],
                     ["doc_id", "sample", "ids", "log_prob", "log_inclusion", "round_trip"])
+        arrays.release_memory()
 
     return docs.select(docs["doc_id"].cast("long"), F.xxhash64(F.lit(seed), docs["doc_id"].cast("long")).alias("key"), "text").mapInArrow(
         encode, "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean")
