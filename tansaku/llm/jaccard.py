@@ -37,7 +37,7 @@ PERCENT = 80
 BLOCK = 500
 BLOCK_GRAMS = 400_000
 _FIRST_PASS = 24  # one in so many parts
-SKETCH_BITS = 2048
+SKETCH_BITS = 2048  # of a short text
 
 
 def ngram_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,23 +100,35 @@ def _parts(grams: np.ndarray, row: np.ndarray, size: np.ndarray, percent: int) -
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
-def sketches(grams: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """For each row, which of SKETCH_BITS groups of n-grams it has an odd number of.
+def sketches(grams: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, which groups of n-grams it has an odd number of: bytes, and the rows' bounds within them.
 
     Every bit in which two sketches differ stands for an n-gram at least that only one of the sets has.
+    There are about as many groups as n-grams, and always a power of two, so a long sketch folds to a shorter one.
     """
-    group = (arrays.mixed(grams + np.uint64(2)) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits((np.bincount(row * SKETCH_BITS + group, minlength=rows * SKETCH_BITS) & 1).astype(bool)).reshape(rows, -1)
+    size = np.maximum(np.bincount(row, minlength=rows), SKETCH_BITS)
+    bits = 1 << np.ceil(np.log2(size)).astype(np.int64)
+    first = np.append(0, np.cumsum(bits))
+    group = (arrays.mixed(grams + np.uint64(2)) & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    return np.packbits((np.bincount(first[row] + group, minlength=first[-1]) & 1).astype(bool)), first // 8
 
 
-def may_link(sketch: np.ndarray, size: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+def may_link(sketch: list[bytes], size: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
     """Which sets may link with any set of another label."""
-    words, found = sketch.view(np.uint64), np.zeros(len(size), bool)
-    for low in range(0, len(size), 64):
-        part = slice(low, low + 64)
-        apart = np.bitwise_count(words[part, None] ^ words[None]).sum(axis=2, dtype=np.int64)
-        near = (100 + percent) * apart <= (100 - percent) * (size[part, None] + size)
-        found[part] = (near & (labels[part, None] != labels)).any(axis=1)
+    width, found = np.array([len(x) for x in sketch]), np.zeros(len(size), bool)
+    for w in np.unique(width):
+        # Sketches of this width meet their like and all wider ones, folded.
+        other, own = np.flatnonzero(width >= w), np.flatnonzero(width == w)
+        words = np.array([np.bitwise_xor.reduce(np.frombuffer(sketch[k], np.uint8).reshape(-1, w), axis=0) for k in other]).view(np.uint64)
+        place = np.searchsorted(other, own)
+        for low in range(0, len(own), 64):
+            part, at = own[low:low + 64, None], place[low:low + 64]
+            apart = np.bitwise_count(words[at, None] ^ words[None]).sum(axis=2, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (size[part] + size[other])
+            near &= percent * np.maximum(size[part], size[other]) <= 100 * np.minimum(size[part], size[other])
+            near &= labels[part] != labels[other]
+            found[part[:, 0]] |= near.any(axis=1)
+            found[other] |= near.any(axis=0)
     return found
 
 
@@ -131,11 +143,10 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 parts, rows = _parts(grams, row, size, percent)
                 parts = parts[np.argsort(rows, kind="stable")]
                 offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=end - begin))).astype(np.int32)
-                bits = sketches(grams, row, end - begin)
-                ends = np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32)
+                bits, ends = sketches(grams, row, end - begin)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[begin:end], batch.column(1)[begin:end], pa.array(node.view(np.int64)), pa.array(size),
-                     pa.Array.from_buffers(pa.binary(), end - begin, [None, pa.py_buffer(ends), pa.py_buffer(bits)]),
+                     pa.Array.from_buffers(pa.binary(), end - begin, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(bits)]),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(parts.view(np.int64)))],
                     ["doc_id", "text_key", "node", "n_shingles", "sketch", "parts"])
         arrays.release_memory()
@@ -250,8 +261,7 @@ def _in_blocks(members: DataFrame, folder: str, name: str, blocks: str) -> DataF
 def _plausible(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """The ``members`` (part, block, node, text_key, label) whose sketches allow a link to another label in their block."""
     def pick(table: pa.Table) -> pa.Table:
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(table), -1)
-        found = may_link(sketch, table.column("n_shingles").to_numpy(), table.column("label").to_numpy(), percent)
+        found = may_link(table.column("sketch").to_pylist(), table.column("n_shingles").to_numpy(), table.column("label").to_numpy(), percent)
         return table.drop_columns(["sketch", "n_shingles"]).filter(pa.array(found))
 
     columns = ["part", "block", "node", "text_key", "label"]
