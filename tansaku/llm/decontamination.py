@@ -24,7 +24,8 @@ from tansaku.sources.tables import table_path
 WINDOW = 10
 SHARD_BYTES = 8 << 20
 # Benchmark text sent to the executors at once; a larger benchmark is searched block by block.
-BLOCK_BYTES = 32 << 20
+# The table of its windows takes some 30 times as much memory, and building it 100 times.
+BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
 
 _STATE = "doc_id long, n_words long, n_hit long, hits binary, items array<string>, longest_match long, longest_item string, longest_at long"
@@ -178,11 +179,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that quote nothing from the benchmark, with all their columns."""
-    row = F.xxhash64("doc_id", "text")
+    """The rows of ``docs`` that quote nothing from the benchmark, with all their columns.
+
+    Rows without a text or an id are judged like all others, and equal rows stay or go together.
+    """
+    row, key = F.xxhash64("doc_id", "text"), max(docs.columns, key=len) + "_key"
     affected = benchmark_matches(docs.select(row.alias("doc_id"), "text"), benchmark).where("contaminated")
-    return (docs.withColumn("_row", row)
-            .join(affected.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row"))
+    return (docs.withColumn(key, row)
+            .join(affected.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").drop(key))
 
 
 def benchmark_matches_job(spark: SparkSession, root: str) -> DataFrame:

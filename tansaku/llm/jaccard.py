@@ -320,14 +320,14 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
 
 
 def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one row of each component of similar texts: the one of the smallest doc_id.
-    Texts without words all stay."""
+    """``docs`` with one row of each component of similar texts: the one of the smallest doc_id,
+    or one without an id if none has one.  Different texts without words all stay; of equal rows, one does."""
     def row(text_key: Column) -> Column:
         # One hash names a row, so that the join and the removal of repeated rows share a shuffle.
         return F.xxhash64(F.col("doc_id").cast("long"), text_key)
 
     found, key = similar_texts(docs, words, percent), max(docs.columns, key=len) + "_key"
-    kept = found.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("k")).select("k.*").union(
+    kept = found.where("root is not null").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("k")).select("k.doc_id", "k.text_key").union(
         found.where("root is null").select("doc_id", "text_key")).select(row(F.col("text_key")).alias(key))
     return docs.withColumn(key, row(F.xxhash64("text"))).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 

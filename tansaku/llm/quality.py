@@ -94,7 +94,10 @@ def repetition_quality(docs: DataFrame, shares: Mapping[int, float] = REPEATED_S
 
 
 def well_written(docs: DataFrame, shares: Mapping[int, float] = REPEATED_SHARE) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` the rules keep, with all their columns."""
+    """The rows of ``docs`` whose ``text`` the rules keep, with all their columns.
+
+    A NULL text has no words and goes; equal rows stay or go together.
+    """
     arrays.bound_batches(docs.sparkSession)
     at = docs.columns.index("text")
 

@@ -4,7 +4,8 @@ Patterns catch assignments of passwords and keys, cloud access keys and long
 hexadecimal strings.  Other strings count as secrets if they stand close behind a
 word like ``credential``, look random and are new to their surroundings: a zstandard
 compressor that knows common identifiers and the text around needs nearly as many
-bytes for them as for random strings of their length and alphabet.
+bytes for them as for random strings of their length and alphabet.  A sensitive word
+reaches ``REACH`` characters, and further as long as one secret follows another.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ _OPENING, _CLOSING = "=:([{<>,;", ".,;:)]}>!?"
 MIN_BITS, LAST_BITS, KEY_LINE = 10, 4, 40
 _KEY_TEXT = re.compile(r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{4}|[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{2}==)")
 AROUND = 1024
-MIN_NOVELTY = 0.85
+LEVEL = 3  # higher levels don't use the trained codes for short texts
+MIN_NOVELTY = 0.8
 # Identifiers that stand beside credentials in code without being any.
 IDENTIFIERS = """
 access_token accessToken refresh_token refreshToken client_secret clientSecret client_id clientId api_key apiKey
@@ -59,22 +61,40 @@ abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ
 Span = tuple[int, int, int]
 
 
-def added_bytes(candidate: str, known: str) -> int:
-    """Compressed bytes that ``candidate`` adds for a compressor that knows the text before."""
-    words = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    size = lambda x: len(zstandard.ZstdCompressor(level=19, dict_data=words, write_content_size=False).compress(x.encode()))
-    return size(known[-64:] + candidate) - size(known[-64:])
+@lru_cache(1)
+def _trained() -> tuple[bytes, bytes]:
+    """A dictionary trained on usual words and identifiers, and usual letters in random order.
+
+    A short string alone is stored as it is.  Behind these letters it is compressed with
+    the trained codes, which are short for signs that usual text has.
+    """
+    drawn, words = random.Random(1), (USUAL + IDENTIFIERS).split()
+    samples = [" ".join(drawn.choices(words, k=8)).encode() for _ in range(4000)]
+    letters = "".join(drawn.choices([x for x in "".join(words) if x.isascii()], k=300))
+    return zstandard.train_dictionary(8192, samples, level=LEVEL).as_bytes(), letters.encode()
+
+
+def added_bytes(candidate: str, known: str = "") -> int:
+    """Compressed bytes that ``candidate`` adds for a compressor that knows usual words and the text ``known``."""
+    trained, letters = _trained()
+    words = zstandard.ZstdCompressionDict(trained + known.encode(), dict_type=zstandard.DICT_TYPE_FULLDICT)
+    size = lambda x: len(zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False).compress(letters + x.encode()))
+    return size(candidate) - size("")
 
 
 @lru_cache(4096)
-def random_bytes(length: int, signs: str) -> int:
-    """Compressed bytes that a random string of this length and alphabet adds."""
-    return max(1, added_bytes("".join(random.Random(length).choices(signs, k=length)), IDENTIFIERS))
+def random_bytes(length: int, signs: str) -> float:
+    """Compressed bytes that random strings of this length and alphabet add on average."""
+    return max(1, sum(added_bytes("".join(random.Random(k).choices(signs, k=length))) for k in range(4)) / 4)
 
 
 def novelty(candidate: str, around: str) -> float:
-    """Compressed bytes that ``candidate`` adds for a compressor that knows the rest, as a share of what a random string adds."""
-    return added_bytes(candidate, IDENTIFIERS + around) / random_bytes(len(candidate), alphabet(candidate))
+    """Compressed bytes that ``candidate`` adds for a compressor that knows the rest, as a share of what random strings add.
+
+    From 16 characters on, this tells random strings from nine in ten usual ones; in shorter ones it sees less.
+    """
+    signs = alphabet(candidate)
+    return added_bytes(candidate, around) / random_bytes(len(candidate), signs) if signs else 0.0
 
 
 def surroundings(text: str, start: int, end: int) -> str:
@@ -90,9 +110,11 @@ def _is_secret(text: str, start: int, end: int, least_bits: float) -> bool:
     if random_bits(candidate) < least_bits:
         return False
     around = surroundings(text, start, end)
+    if novelty(candidate, around) < MIN_NOVELTY:
+        return False
     # The text around shows how words of its language look, apart from other secrets in it.
     words = " ".join(x for x in around.split() if random_bits(x) < MIN_BITS)
-    return random_bits(candidate, f"{USUAL} {words}") >= least_bits and novelty(candidate, around) >= MIN_NOVELTY
+    return random_bits(candidate, f"{USUAL} {words}") >= least_bits
 
 
 def secret_spans(text: str) -> list[Span]:
@@ -158,7 +180,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Returns how many each kind has and all ``spans`` as ``kind:start:end``, in
     characters, end exclusive, ordered by start; ``base_spans`` leaves out those
-    found by their novelty.  A NULL is an empty text.  Repeated rows are judged
+    found by their novelty, which must start within ``REACH`` characters behind a
+    sensitive word or directly behind another secret.  A NULL is an empty text.  Repeated rows are judged
     each for itself; other columns are ignored.
     """
     arrays.bound_batches(docs.sparkSession)
@@ -176,7 +199,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redacted(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay."""
+    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay.
+    A NULL text stays NULL, and each of several equal rows is masked alike."""
     arrays.bound_batches(docs.sparkSession)
     at = docs.columns.index("text")
 
