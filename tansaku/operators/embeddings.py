@@ -167,10 +167,16 @@ def changed_passages_job(spark: SparkSession, root: str) -> DataFrame:
 
 def embedding_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Refresh into a new folder (never over the store being read), with the
-    total, unchanged and encoded counts beside it; return the new store."""
+    total, unchanged and encoded counts beside it; return the new store.
+
+    New vectors come from the adopted encoder, if there is one.  After adopting
+    another encoder, run ``refresh_embeddings`` with ``full_refresh`` once, so that
+    all vectors are comparable.
+    """
+    from tansaku.operators.encoder import adopted_encoder
     from tansaku.sources.storage import run_dir
-    refreshed, counts = refresh_embeddings(read_table(spark, root, "listings"),
-                                           read_table(spark, root, "listing_vectors"))
+    refreshed, counts = refresh_embeddings(read_table(spark, root, "listings"), read_table(spark, root, "listing_vectors"),
+                                           encoder=adopted_encoder(spark, root))
     out = run_dir(spark, "embedding_refresh")
     refreshed.write.parquet(f"{out}/listing_vectors")
     counts.write.parquet(f"{out}/counts")
