@@ -184,9 +184,13 @@ def land(messages: DataFrame, subscription: str) -> tuple[DataFrame, DataFrame]:
     Works on batch and streaming frames alike; deduplication by message_id is
     left to the caller (a grouped pick in batch, keyed state in a stream).
     """
+    return land_decoded(decode(messages.where(F.col("subscription") == subscription)), subscription)
+
+
+def land_decoded(decoded: DataFrame, subscription: str) -> tuple[DataFrame, DataFrame]:
+    """``land`` for messages that ``decode`` has parsed before."""
     form, required = LANDING[subscription]
-    d = decode(messages.where(F.col("subscription") == subscription))
-    shaped = d.select("message_id", "publish_time", "_reject", *form(F.col("_v")))
+    shaped = decoded.where(F.col("subscription") == subscription).select("message_id", "publish_time", "_reject", *form(F.col("_v")))
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
     reason = F.when(F.col("_reject").isNotNull(), F.col("_reject")).when(
         F.size(missing) > 0, F.concat(F.lit("missing_"), F.array_join(missing, ",missing_")))

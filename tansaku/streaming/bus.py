@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tansaku.operators.messages import ALERTS, FEEDBACK, RANKING, hourly_ctr, land, ranking_events
+from tansaku.operators.messages import ALERTS, FEEDBACK, RANKING, decode, hourly_ctr, land_decoded, ranking_events
 
 BUS_SCHEMA = T.StructType([
     T.StructField("subscription", T.StringType()),
@@ -64,12 +64,13 @@ def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
 def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Land one micro-batch: new message ids only, each once."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    # Kept with the parsed payload: every field of every table would parse it again.
+    batch = decode(batch.where(F.col("subscription").isin(*LANDED_TABLES))).persist()
     try:
         span = batch.select(F.unix_micros("publish_time").alias("t")).agg(F.min("t"), F.max("t")).first()
         published = F.col("publish_time").isNull() | F.col("publish_time").between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in span])
         for subscription, table in LANDED_TABLES.items():
-            landed, quarantined = land(batch, subscription)
+            landed, quarantined = land_decoded(batch, subscription)
             fresh = landed.dropDuplicates(["message_id"])
             path = f"{root.rstrip('/')}/{table}"
             if _table_exists(spark, path):
