@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from pickle import dumps, loads
 
 import numpy as np
@@ -116,9 +117,14 @@ class Texts:
     toxic: np.ndarray
     seen: np.ndarray
 
-    def weight(self) -> np.ndarray:
-        """How many of the texts speak for each of a network's values: for a word, those that have it."""
-        return np.append(np.repeat(self.seen, SIZE), np.full(SIZE * sum(WIDTHS) * FILTERS + (len(WIDTHS) + 1) * FILTERS + 1, len(self.toxic)))
+    def counts(self) -> np.ndarray:
+        """Texts with each bucket, all texts, and toxic ones."""
+        return np.append(self.seen, [len(self.toxic), self.toxic.sum()])
+
+
+def value_weights(seen: np.ndarray, texts: int) -> np.ndarray:
+    """How many texts speak for each of a network's values: for a word, those that have it."""
+    return np.append(np.repeat(seen, SIZE), np.full(SIZE * sum(WIDTHS) * FILTERS + (len(WIDTHS) + 1) * FILTERS + 1, texts))
 
 
 def joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -253,9 +259,25 @@ def _parts(rows: DataFrame, n: int) -> RDD:
 
 
 def _total(parts: RDD, values: Callable[[Texts], np.ndarray]) -> np.ndarray:
-    """Sum of ``values`` over all parts.  Each core adds up its own share, so what is sent doesn't grow with the texts."""
+    """Sum of ``values`` over all parts.
+
+    Each core adds up its own share, so what is sent doesn't grow with the texts.  The shares stay on the
+    executors until the driver fetches them one after another, so it never holds those of all cores.
+    """
+    def share(core: int, own: Iterator[Texts]) -> Iterator[tuple[int, np.ndarray]]:
+        for first in own:
+            yield core % DIRECT, reduce(np.add, map(values, own), values(first))
+
     cores = parts.context.defaultParallelism
-    return parts.coalesce(cores).map(values).treeReduce(np.add, 1 if cores <= DIRECT else 2)
+    shares = parts.coalesce(cores).mapPartitionsWithIndex(share)
+    if cores > DIRECT:
+        shares = shares.reduceByKey(np.add, DIRECT)
+    shares = shares.values().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shares.count()  # all cores work at once; fetching alone would wait for each
+        return reduce(np.add, shares.toLocalIterator())
+    finally:
+        shares.unpersist()
 
 
 def fit(docs: DataFrame, labels: DataFrame, part: int = PART) -> Network:
@@ -274,17 +296,17 @@ def fit(docs: DataFrame, labels: DataFrame, part: int = PART) -> Network:
             return net
         apart = (F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION)) == 0) if n > 10 * CALIBRATION else F.lit(False)
         parts = _parts(rows.where(~apart), -(-max(n * PART_BYTES, size * part) // (part * PART_BYTES))).persist(StorageLevel.MEMORY_AND_DISK)
-        weight = _total(parts, lambda x: np.append(x.weight(), x.toxic.sum()))
-        weight, toxic = weight[:-1], weight[-1]
-        frequent = weight[:len(net.embedding) * SIZE:SIZE] >= MIN_TEXTS
+        counts = _total(parts, Texts.counts)
+        seen, (texts, toxic) = counts[:-2], counts[-2:]
+        weight, frequent = value_weights(seen, texts), seen >= MIN_TEXTS
         net.embedding[~frequent] = 0
-        share = tuple(0.5 * weight[-1] / max(1, k) for k in (weight[-1] - toxic, toxic))
+        share = tuple(0.5 * texts / max(1, k) for k in (texts - toxic, toxic))
         for epoch in range(EPOCHS):
             shared = context.broadcast((net, frequent))
 
             def change(x: Texts) -> np.ndarray:
                 start, frequent = shared.value
-                return (train(start, x, frequent, share, [epoch, len(x.words)]).values() - start.values()) * x.weight()
+                return (train(start, x, frequent, share, [epoch, len(x.words)]).values() - start.values()) * value_weights(x.seen, len(x.toxic))
 
             net = net.with_values(net.values() + _total(parts, change) / np.maximum(weight, 1))
             shared.destroy()
